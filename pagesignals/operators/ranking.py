@@ -34,29 +34,28 @@ def uniform(h: Column) -> Column:
 
 def _bucketed_positions(
     df: DataFrame, group_cols: list[str], bucket: Column, order: list[Column],
-    weight: Column | None = None,
+    weights: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Adds ``_pos``: the running total of ``weight`` (1 by default) in ``order`` within groups."""
-    w = weight if weight is not None else F.lit(1).cast("long")
-    b = df.withColumn("_b", bucket).withColumn("_w", w)
-    totals = b.groupBy(*group_cols, "_b").agg(F.sum("_w").alias("_bt"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_bt").over(
-                Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bt")
+    """Adds running totals of ``weights`` (``_pos`` counting rows by default) in ``order`` within groups."""
+    weights = weights or {"_pos": F.lit(1).cast("long")}
+    b = df.withColumn("_b", bucket)
+    for name, w in weights.items():
+        b = b.withColumn(f"_w{name}", w)
+    totals = b.groupBy(*group_cols, "_b").agg(
+        *[F.sum(f"_w{name}").alias(f"_t{name}") for name in weights]
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, "_b",
+        *[F.coalesce(F.sum(f"_t{name}").over(before), F.lit(0)).alias(f"_o{name}") for name in weights],
+    )
     inner = Window.partitionBy(*group_cols, "_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    return (
-        b.join(offsets, group_cols + ["_b"])
-        .withColumn("_pos", F.col("_off") + F.sum("_w").over(inner))
-        .drop("_b", "_off", "_w")
-    )
+    out = b.join(offsets, group_cols + ["_b"])
+    for name in weights:
+        out = out.withColumn(name, F.col(f"_o{name}") + F.sum(f"_w{name}").over(inner))
+    return out.drop("_b", *[f"_w{n}" for n in weights], *[f"_o{n}" for n in weights])
 
 
 def hash_rank(
@@ -81,10 +80,10 @@ def _value_buckets(df: DataFrame, group_cols: list[str], value: str, n_buckets:
 
 
 def value_running_sum(
-    df: DataFrame, group_cols: list[str], value: str, weight: str, descending: bool = True,
+    df: DataFrame, group_cols: list[str], value: str, weights: list[str], descending: bool = True,
     n_buckets: int = 64,
 ) -> DataFrame:
-    """Adds ``cum``: total ``weight`` of rows up to this one in ``value`` order within groups.
+    """Adds ``cum_<w>``: total of each weight over rows up to this one in ``value`` order.
 
     Rows must be distinct in ``group_cols + [value]`` (aggregate first), so a
     running total at a row counts every row with a value at least as far along.
@@ -94,8 +93,10 @@ def value_running_sum(
     below = F.size(F.filter("_bounds", lambda x: x < v))
     bucket = (F.lit(n_buckets) - below) if descending else below
     order = [v.desc() if descending else v.asc()]
-    out = _bucketed_positions(with_bounds, group_cols, bucket, order, F.col(weight))
-    return out.withColumnRenamed("_pos", "cum").drop("_bounds")
+    out = _bucketed_positions(
+        with_bounds, group_cols, bucket, order, {f"cum_{w}": F.col(w) for w in weights}
+    )
+    return out.drop("_bounds")
 
 
 def exact_percentiles(
