@@ -132,3 +132,34 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
             m = PipelineModel.load(folder)
             rows += [(name, i, f) for i, f in enumerate(md.feature_order(m))]
     return spark.createDataFrame(rows, "model string, position int, feature string")
+
+
+def _explained(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    from pagesignals.operators import explain as ex
+
+    _trained(spark, data_dir, "boosted_trees")
+    model_path = dataset_output(spark, data_dir, "models/boosted_trees")
+    ensemble = ex.read_ensemble(spark, model_path)
+    order = md.feature_order(PipelineModel.load(model_path))
+    return ex.attributions(rows, "fetch_id", order, ensemble)
+
+
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed Shapley value of every feature for every labelled page under the boosted model."""
+    return _explained(spark, data_dir, labelled(spark, data_dir))
+
+
+def top_attributions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from pagesignals.operators import explain as ex
+
+    return ex.top_attributions(tree_attributions(spark, data_dir), "fetch_id", k).select(
+        "fetch_id", "rank", "feature", "phi"
+    )
+
+
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 features by mean absolute attribution over 200 seeded sample rows."""
+    from pagesignals.operators import explain as ex
+
+    sample = sm.sample_rows(labelled(spark, data_dir), "fetch_id", 200, 42)
+    return ex.attribution_summary(_explained(spark, data_dir, sample), 20)

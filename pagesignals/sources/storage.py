@@ -72,6 +72,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the entries of a folder on any Hadoop file system."""
+    fs, p = _fs(spark, path)
+    return [str(st.getPath().toString()) for st in fs.listStatus(p)]
+
+
 def save_metrics(spark: SparkSession, metrics: DataFrame, folder: str) -> list[str]:
     """One indented JSON document per model, ``<folder>/<model>.json``.
 
