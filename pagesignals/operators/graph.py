@@ -166,7 +166,7 @@ def pagerank(
             LOG.warning("pagerank stopped at the round limit %d", max_iter)
             break
     total = x.agg(F.sum("x")).collect()[0][0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
+    return materialize(x.select("node", (F.col("x") / F.lit(total)).alias("pagerank")))
 
 
 # --------------------------------------------------------------------------- HITS
@@ -241,13 +241,13 @@ def hits(
             F.coalesce(F.col("a") * F.lit(scale), F.lit(0.0)).alias("hits_authority"),
         )
     )
-    return out.select(
+    return materialize(out.select(
         "node",
         F.when(F.col("hits_hub") < zero_below, 0.0).otherwise(F.col("hits_hub")).alias("hits_hub"),
         F.when(F.col("hits_authority") < zero_below, 0.0)
         .otherwise(F.col("hits_authority"))
         .alias("hits_authority"),
-    )
+    ))
 
 
 # --------------------------------------------------------------------------- clustering
@@ -313,25 +313,37 @@ def clustering_coefficient(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def graph_scores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The six graph features per node, as doubles."""
-    pr = pagerank(vertices, edges)
-    hs = hits(vertices, edges)
+def graph_scores(vertices: DataFrame, edges: DataFrame, concurrent: bool = True) -> DataFrame:
+    """The six graph features per node, as doubles.
+
+    PageRank, HITS and the clustering coefficient are independent loops of
+    small stages; with ``concurrent`` they are submitted from three driver
+    threads so their stages share the cluster instead of running one after
+    another.
+    """
+    tasks = {
+        "pr": lambda: pagerank(vertices, edges),
+        "hits": lambda: hits(vertices, edges),
+        "cc": lambda: materialize(clustering_coefficient(vertices, edges)),
+    }
+    if concurrent:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = {k: pool.submit(f) for k, f in tasks.items()}
+            done = {k: f.result() for k, f in futures.items()}
+    else:
+        done = {k: f() for k, f in tasks.items()}
     dg = degrees(vertices, edges)
-    cc = clustering_coefficient(vertices, edges)
     return (
         vertices.select("node")
-        .join(pr, "node", "left")
-        .join(hs, "node", "left")
+        .join(done["pr"], "node", "left")
+        .join(done["hits"], "node", "left")
         .join(dg, "node", "left")
-        .join(cc, "node", "left")
+        .join(done["cc"], "node", "left")
         .select(
             "node",
-            *[
-                F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                for c in ["pagerank", "hits_hub", "hits_authority", "in_degree", "out_degree",
-                          "clustering"]
-            ],
+            *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in GRAPH_FEATURES],
         )
     )
 

@@ -207,25 +207,24 @@ def target_correlation(df: DataFrame, features: list[str], label: str, top_k: in
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair of columns in one aggregate; null for constant columns."""
-    aggs = []
-    pairs = []
+    """Pearson r of every ordered pair of columns; null when either column is constant.
+
+    MLlib computes the covariance matrix in one distributed pass over an
+    assembled vector (gaps read as 0); only the ``k x k`` matrix, bounded by
+    the column count, reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
+    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(filled).select("_v")
+    mat = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
-            alias = f"c{len(pairs)}"
-            pairs.append((a, b, alias))
-            aggs.append(_pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(alias))
-    row = df.agg(*aggs)
-    items = []
-    for a, b, alias in pairs:
-        items.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(alias).alias("r")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(alias).alias("r")))
-    return row.select(F.explode(F.array(*items)).alias("p")).select(
-        "p.a", "p.b",
-        F.when(F.col("p.a") == F.col("p.b"), F.when(F.col("p.r").isNotNull(), F.lit(1.0)))
-        .otherwise(F.col("p.r")).alias("r"),
-    )
+        for j, b in enumerate(columns):
+            r = float(mat[i][j])
+            rows.append((a, b, None if math.isnan(r) else (1.0 if i == j else r)))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def describe_features(df: DataFrame, features: list[str]) -> DataFrame:

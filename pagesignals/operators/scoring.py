@@ -78,11 +78,12 @@ def graph_medians(scores: DataFrame) -> DataFrame:
     return med.groupBy().pivot("feature", GRAPH_FEATURES).agg(F.first("median"))
 
 
-def graph_median_fill(rows: DataFrame, url_col: str, scores: DataFrame) -> DataFrame:
+def graph_median_fill(rows: DataFrame, url_col: str, scores: DataFrame,
+                      medians: DataFrame | None = None) -> DataFrame:
     """Graph features of a row's URL key, or the corpus medians when the key is not a node."""
     keyed = rows.withColumn("_node", urls.url_key(url_col))
     own = scores.withColumnRenamed("node", "_node").withColumn("_hit", F.lit(True))
-    med = graph_medians(scores).select(*[F.col(c).alias(f"_m_{c}") for c in GRAPH_FEATURES])
+    med = (medians if medians is not None else graph_medians(scores)).select(*[F.col(c).alias(f"_m_{c}") for c in GRAPH_FEATURES])
     j = keyed.drop(*[c for c in GRAPH_FEATURES if c in keyed.columns]).join(own, "_node", "left")
     j = j.crossJoin(F.broadcast(med))
     return j.select(
@@ -107,7 +108,8 @@ def latest_page_per_key(parsed: DataFrame) -> DataFrame:
 NO_TITLE = "(no title)"
 
 
-def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame) -> DataFrame:
+def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame,
+                     medians: DataFrame | None = None) -> DataFrame:
     """Feature rows for pages to audit, in the training feature order.
 
     The page is the latest accepted fetch with the request URL's key; the
@@ -136,15 +138,16 @@ def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame)
         for n, c in feats.items()
     ]
     base = req.select("request_id", "url", "in_crawl", "query", *cols)
-    filled = graph_median_fill(base, "url", scores).drop("in_graph")
+    filled = graph_median_fill(base, "url", scores, medians).drop("in_graph")
     return filled.select(
         "request_id", "url", "in_crawl", "query", *pg.NUMERIC_FEATURES
     )
 
 
-def reference_scores(labelled: DataFrame, scores: DataFrame, label: str = "is_top_10") -> DataFrame:
+def reference_scores(labelled: DataFrame, scores: DataFrame, label: str = "is_top_10",
+                     medians: DataFrame | None = None) -> DataFrame:
     """Scores of the known positives with their graph features replaced by corpus medians."""
-    med = graph_medians(scores)
+    med = medians if medians is not None else graph_medians(scores)
     pos = labelled.filter(F.col(label) == 1).drop(*GRAPH_FEATURES).crossJoin(F.broadcast(med))
     return model_probabilities(pos, "fetch_id", REFERENCE_MODELS)
 

@@ -53,12 +53,11 @@ def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     c = corpus(spark, data_dir)
     req = c.read("audit_requests").select("request_id", "url")
-    return sc.graph_median_fill(req, "url", c.graph_scores).drop("url")
+    return sc.graph_median_fill(req, "url", c.graph_scores, c.graph_medians).drop("url")
 
 
 def featurized_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = corpus(spark, data_dir)
-    return sc.featurize_unseen(c.read("audit_requests"), c.parsed, c.graph_scores)
+    return corpus(spark, data_dir).featurized_requests
 
 
 def featurize_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +68,18 @@ def featurize_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.reference_scores(labelled(spark, data_dir), corpus(spark, data_dir).graph_scores)
+    c = corpus(spark, data_dir)
+    return sc.reference_scores(labelled(spark, data_dir), c.graph_scores, medians=c.graph_medians)
+
+
+def _reference_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = corpus(spark, data_dir)
+    return c._keep(reference_scores(spark, data_dir))
 
 
 def percentile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = sc.model_probabilities(featurized_requests(spark, data_dir), "request_id", sc.REFERENCE_MODELS)
-    return sc.percentile_score(cands, "request_id", reference_scores(spark, data_dir))
+    return sc.percentile_score(cands, "request_id", _reference_kept(spark, data_dir))
 
 
 def counterfactual_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,6 +163,21 @@ class Corpus:
     def graph_scores(self) -> DataFrame:
         return self._keep(materialize(g.graph_scores(self.vertices, self.edges)))
 
+    @cached_property
+    def graph_medians(self) -> DataFrame:
+        from pagesignals.operators.scoring import graph_medians
+
+        return self._keep(graph_medians(self.graph_scores))
+
+    @cached_property
+    def featurized_requests(self) -> DataFrame:
+        """Feature rows of the audit requests (see :func:`pagesignals.operators.scoring.featurize_unseen`)."""
+        from pagesignals.operators.scoring import featurize_unseen
+
+        return self._keep(
+            featurize_unseen(self.read("audit_requests"), self.parsed, self.graph_scores, self.graph_medians)
+        )
+
     # ---------------------------------------------------------------- feature table
 
     @cached_property
@@ -176,3 +191,30 @@ class Corpus:
         labelled = qu.label_top_k(merged, "url", self.results, 10)
         cols = ["fetch_id"] + pg.IDENTIFIERS + pg.NUMERIC_FEATURES + [pg.LABEL]
         return self._keep(labelled.select(*cols))
+
+    # ---------------------------------------------------------------- text model
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """Visible text of every page of the page-query join."""
+        return self.page_query.select("fetch_id").join(
+            self.parsed.select("fetch_id", F.col("page.text").alias("text")), "fetch_id"
+        )
+
+    @cached_property
+    def tfidf_terms(self) -> DataFrame:
+        from pagesignals.operators import tfidf
+
+        return self._keep(tfidf.document_terms(self.documents, "fetch_id", "text", tfidf.default_stop_words()))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        from pagesignals.operators import tfidf
+
+        return self._keep(tfidf.fit_vocabulary(self.tfidf_terms, self.documents.count()))
+
+    @cached_property
+    def tfidf_weights(self) -> DataFrame:
+        from pagesignals.operators import tfidf
+
+        return self._keep(tfidf.transform(self.tfidf_terms, self.vocabulary, "fetch_id"))

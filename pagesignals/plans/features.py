@@ -31,43 +31,24 @@ def labelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = corpus(spark, data_dir)
-    return c.page_query.select("fetch_id").join(
-        c.parsed.select("fetch_id", F.col("page.text").alias("text")), "fetch_id"
-    )
-
-
-def _vocabulary(spark: SparkSession, data_dir: str, stop_words: list[str] | None = None):
-    docs = _documents(spark, data_dir)
-    terms = tf.document_terms(docs, "fetch_id", "text",
-                              tf.default_stop_words() if stop_words is None else stop_words)
-    n = docs.count()
-    vocab = tf.fit_vocabulary(terms, n)
-    return terms, vocab
-
-
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _vocabulary(spark, data_dir)[1]
+    return corpus(spark, data_dir).vocabulary
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms, vocab = _vocabulary(spark, data_dir)
-    return tf.transform(terms, vocab, "fetch_id")
+    return corpus(spark, data_dir).tfidf_weights
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table plus one ``tfidf_<term>`` column per vocabulary term."""
-    terms, vocab = _vocabulary(spark, data_dir)
-    names = [r.term for r in vocab.orderBy("idx").collect()]
-    weights = tf.transform(terms, vocab, "fetch_id")
-    return tf.wide_weights(labelled(spark, data_dir), weights, names, "fetch_id")
+    c = corpus(spark, data_dir)
+    names = [r.term for r in c.vocabulary.orderBy("idx").collect()]
+    return tf.wide_weights(labelled(spark, data_dir), c.tfidf_weights, names, "fetch_id")
 
 
 def term_class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms, vocab = _vocabulary(spark, data_dir)
-    weights = tf.transform(terms, vocab, "fetch_id")
-    return pf.term_class_contrast(weights, labelled(spark, data_dir), vocab, LABEL)
+    c = corpus(spark, data_dir)
+    return pf.term_class_contrast(c.tfidf_weights, labelled(spark, data_dir), c.vocabulary, LABEL)
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
