@@ -45,7 +45,7 @@ def test_stream_restart_matches_batch(spark):
     os.makedirs(arrivals)
     for n, chunk in enumerate(chunks):
         spark.createDataFrame(chunk, se.SERP_RESPONSES_SCHEMA).toPandas().to_parquet(
-            os.path.join(arrivals, f"part{n}.parquet"), index=False)
+            os.path.join(arrivals, f"part{n}.parquet"), index=False, coerce_timestamps="us")
         serp_ingest.run_available(spark, arrivals, results, quarantine, ckpt, file_pattern="*.parquet")
     serp_ingest.run_available(spark, arrivals, results, quarantine, ckpt, file_pattern="*.parquet")
     got = sorted(serp_ingest.read_results(spark, results).collect())
