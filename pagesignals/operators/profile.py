@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesignals.operators.ranking import exact_percentiles
+from pagesignals.session import materialize
 
 
 def long_features(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
@@ -101,9 +102,10 @@ def clipped_histogram(df: DataFrame, feature: str, label: str, bins: int = 29,
     """Per-class counts on ``bins`` equal bins from the minimum to the ``upper_q`` percentile."""
     lf = long_features(df, [feature], [label]).filter(F.col("value").isNotNull())
     q = exact_percentiles(lf, ["feature"], "value", {"p": upper_q})
-    bounds = lf.groupBy("feature").agg(F.min("value").alias("lo")).join(q, "feature").select(
+    # One row per feature, read three times below: stored once.
+    bounds = materialize(lf.groupBy("feature").agg(F.min("value").alias("lo")).join(q, "feature").select(
         "feature", "lo", F.col("p").alias("hi")
-    )
+    ))
     kept = lf.join(F.broadcast(bounds), "feature").filter(F.col("value") <= F.col("hi")).drop("lo", "hi")
     counts = _binned(kept, bounds, bins).groupBy("bin", label).agg(F.count("*").alias("count"))
     grid = _grid(bounds, bins, [0, 1], label).drop("feature")
@@ -139,17 +141,16 @@ def box_stats(df: DataFrame, features: list[str], label: str) -> DataFrame:
     q = exact_percentiles(lf, g, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     means = lf.groupBy(*g).agg(F.avg("value").alias("mean"))
     stats = q.join(means, g).withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = lf.join(F.broadcast(stats), g)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    wh = j.groupBy(*g).agg(
+    # One pass: a value is an outlier exactly when it lies outside the fences,
+    # since the whiskers are the extreme values inside them.
+    out = lf.join(stats, g).groupBy(*g, "q1", "median", "q3", "mean").agg(
         F.min(F.when(F.col("value") >= lo_fence, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= hi_fence, F.col("value"))).alias("upper_whisker"),
+        F.count_if((F.col("value") < lo_fence) | (F.col("value") > hi_fence)).alias("outliers"),
     )
-    out = lf.join(F.broadcast(wh), g).groupBy(*g).agg(
-        F.count_if((F.col("value") < F.col("lower_whisker")) | (F.col("value") > F.col("upper_whisker"))).alias("outliers")
-    )
-    return stats.join(wh, g).join(out, g).select(
+    return out.select(
         "feature", F.col(label).cast("int").alias(label), "q1", "median", "q3", "mean",
         "lower_whisker", "upper_whisker", F.col("outliers").cast("long").alias("outliers"),
     )

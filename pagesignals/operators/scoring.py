@@ -16,6 +16,7 @@ from pagesignals.functions import urls
 from pagesignals.operators import pages as pg
 from pagesignals.operators.graph import GRAPH_FEATURES
 from pagesignals.operators.ranking import exact_percentiles, value_running_sum
+from pagesignals.session import materialize
 
 LIKELY = 0.5
 BORDERLINE = 0.3
@@ -161,8 +162,11 @@ def percentile_score(candidates: DataFrame, key: str, reference: DataFrame) -> D
 
     ``pct = 100 * (reference scores <= p) / reference count``, computed with a
     running count over distinct scores rather than by pairing candidates
-    with reference rows.
+    with reference rows. Both inputs are read several times, so they are
+    checkpointed once first instead of recomputing their plans.
     """
+    candidates = materialize(candidates.select(key, "model", "probability"))
+    reference = materialize(reference.select("model", "probability"))
     ref = reference.groupBy("model", F.col("probability").alias("s")).agg(F.count("*").alias("refs"))
     cand = candidates.select("model", F.col("probability").alias("s")).distinct().withColumn(
         "refs", F.lit(0).cast("long")
