@@ -5,7 +5,9 @@ pairs of outbound links between crawled pages, without self-loops.
 
 Iterative scores (PageRank, HITS) run as a driver loop of DataFrame rounds.
 Each round is one join of the edge table with the current scores and one
-partial-then-final ``groupBy``; only scalars (a scale factor, the largest
+partial-then-final ``groupBy``. Large edge tables are persisted hash-partitioned
+by the join key (see ``BROADCAST_EDGE_ROWS``), so rounds never move edges,
+only score contributions; only scalars (a scale factor, the largest
 change) reach the driver. Every ``check_every`` rounds the scores are
 checkpointed to the shared folder, which both cuts the lineage and lets the
 loop test convergence between two stored vectors.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +106,28 @@ def _max_relative_change(new: DataFrame, old: DataFrame, col: str, floor: float)
     return float(v or 0.0)
 
 
+# Edge tables up to this many rows are stored as a checkpoint and joined as
+# Spark chooses (a broadcast when its size estimate allows). Larger ones are
+# persisted hash-partitioned by the join key with the aggregation's partition
+# count and joined by a shuffled hash join on that partitioning, so rounds
+# move only score contributions, never edges.
+BROADCAST_EDGE_ROWS = 2_000_000
+
+
+def _edge_table(edges: DataFrame, parts: int, key: str) -> tuple[DataFrame, bool]:
+    """The stored edge table for joins on ``key`` and whether it is the large-graph layout."""
+    stored = materialize(edges)
+    if stored.count() <= BROADCAST_EDGE_ROWS:
+        return stored, False
+    kept = stored.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept, True
+
+
+def _join_scores(edge_table: DataFrame, large: bool, scores: DataFrame, key: str) -> DataFrame:
+    return edge_table.join(scores.hint("shuffle_hash") if large else scores, key)
+
+
 def _scores_schema(*cols: str) -> T.StructType:
     return T.StructType(
         [T.StructField("node", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in cols]
@@ -128,10 +153,10 @@ def pagerank(
     which needs no dangling-mass term: each round is one join and one sum,
     and ``r = x / sum(x)`` at the end.
 
-    The weighted edges are hash-partitioned by ``src`` once, with the same
-    partition count as the aggregation that produces ``x``, so each round's
-    join is partition-local and its only exchange is the partial-aggregated
-    ``groupBy(dst)``. The loop stops when the largest relative change over
+    On large graphs the weighted edges are kept hash-partitioned by ``src``,
+    with the same partition count as the aggregation that produces ``x``, so
+    each round's join is partition-local and its only exchange is the
+    partial-aggregated ``groupBy(dst)``; small edge tables are broadcast. The loop stops when the largest relative change over
     ``check_every`` rounds is below ``tol``; the error left is a fraction of it.
     """
     spark = vertices.sparkSession
@@ -140,10 +165,9 @@ def pagerank(
         return spark.createDataFrame([], _scores_schema("pagerank"))
     parts = shuffle_partitions(spark)
     outdeg = edges.groupBy("src").agg(F.count("*").alias("k"))
-    weighted = materialize(
-        edges.join(outdeg, "src")
-        .select("src", "dst", (F.lit(damping) / F.col("k")).alias("w"))
-        .repartition(parts, "src")
+    weighted, large = _edge_table(
+        edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("k")).alias("w")),
+        parts, "src",
     )
     teleport = vertices.select("node", F.lit(1.0 / n).alias("x"))
     # Start from the fixed point of a graph without links.
@@ -154,7 +178,7 @@ def pagerank(
     while True:
         prev = x
         for _ in range(check_every):
-            flow = weighted.join(x.withColumnRenamed("node", "src"), "src").select(
+            flow = _join_scores(weighted, large, x.withColumnRenamed("node", "src"), "src").select(
                 F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("x")
             )
             x = flow.unionByName(teleport).groupBy("node").agg(F.sum("x").alias("x"))
@@ -166,7 +190,9 @@ def pagerank(
             LOG.warning("pagerank stopped at the round limit %d", max_iter)
             break
     total = x.agg(F.sum("x")).collect()[0][0]
-    return materialize(x.select("node", (F.col("x") / F.lit(total)).alias("pagerank")))
+    out = materialize(x.select("node", (F.col("x") / F.lit(total)).alias("pagerank")))
+    weighted.unpersist()
+    return out
 
 
 # --------------------------------------------------------------------------- HITS
@@ -182,9 +208,10 @@ def hits(
 ) -> DataFrame:
     """Hub and authority scores by power iteration from equal hubs, each summing to 1.
 
-    A round is ``a = A^T h`` then ``h = A a``. Two copies of the edges are
-    kept, hash-partitioned by ``src`` and by ``dst``, so that both joins of a
-    round are partition-local and each half-round has one exchange. The
+    A round is ``a = A^T h`` then ``h = A a``. On large graphs two copies of
+    the edges are kept, hash-partitioned by ``src`` and by ``dst``, so that
+    both joins of a round are partition-local and each half-round has one
+    exchange; small edge tables are broadcast. The
     vectors are rescaled to sum 1 only at checkpoints (a scalar from the
     driver), which keeps them in floating-point range. The loop stops when the
     largest relative change of the hubs over ``check_every`` rounds, ignoring
@@ -196,19 +223,19 @@ def hits(
     if edges.limit(1).count() == 0:
         return zeros
     parts = shuffle_partitions(spark)
-    by_src = materialize(edges.select("src", "dst").repartition(parts, "src"))
-    by_dst = materialize(edges.select("src", "dst").repartition(parts, "dst"))
+    by_src, large = _edge_table(edges.select("src", "dst"), parts, "src")
+    by_dst, _ = _edge_table(edges.select("src", "dst"), parts, "dst")
 
     def authority(hub: DataFrame) -> DataFrame:
         return (
-            by_src.join(hub.withColumnRenamed("node", "src"), "src")
+            _join_scores(by_src, large, hub.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum("h").alias("a"))
         )
 
     def hub_of(auth: DataFrame) -> DataFrame:
         return (
-            by_dst.join(auth.withColumnRenamed("node", "dst"), "dst")
+            _join_scores(by_dst, large, auth.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.sum("a").alias("h"))
         )
@@ -221,6 +248,8 @@ def hits(
             h = hub_of(authority(h))
         total = h.agg(F.sum("h")).collect()[0][0] or 0.0
         if total <= 0:
+            by_src.unpersist()
+            by_dst.unpersist()
             return zeros
         h = materialize(h.select("node", (F.col("h") / F.lit(total)).alias("h")))
         done += check_every
@@ -241,13 +270,16 @@ def hits(
             F.coalesce(F.col("a") * F.lit(scale), F.lit(0.0)).alias("hits_authority"),
         )
     )
-    return materialize(out.select(
+    result = materialize(out.select(
         "node",
         F.when(F.col("hits_hub") < zero_below, 0.0).otherwise(F.col("hits_hub")).alias("hits_hub"),
         F.when(F.col("hits_authority") < zero_below, 0.0)
         .otherwise(F.col("hits_authority"))
         .alias("hits_authority"),
     ))
+    by_src.unpersist()
+    by_dst.unpersist()
+    return result
 
 
 # --------------------------------------------------------------------------- clustering

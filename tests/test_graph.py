@@ -55,3 +55,19 @@ def test_isolated_nodes_and_empty_graph(spark):
     ev, ee = _graph(spark, [], ["x"])
     empty = g.graph_scores(ev.limit(0), ee)
     assert empty.count() == 0 and len(empty.columns) == 7
+
+
+def test_large_graph_layout_gives_same_scores(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    nodes = [f"n{i}" for i in range(40)]
+    edges = sorted({(nodes[a], nodes[b]) for a, b in rng.integers(0, 40, size=(120, 2)) if a != b})
+    v, e = _graph(spark, edges, nodes)
+    small = {r.node: r for r in g.graph_scores(v, e, concurrent=False).collect()}
+    # Force the partitioned, persisted edge layout used above the broadcast bound.
+    monkeypatch.setattr(g, "BROADCAST_EDGE_ROWS", 0)
+    large = {r.node: r for r in g.graph_scores(v, e, concurrent=False).collect()}
+    want = dict(zip(nodes, _numpy_pagerank(nodes, edges)))
+    for n in nodes:
+        assert large[n].pagerank == pytest.approx(want[n], rel=1e-4)
+        for c in g.GRAPH_FEATURES:
+            assert getattr(large[n], c) == pytest.approx(getattr(small[n], c), rel=1e-9, abs=1e-12)
