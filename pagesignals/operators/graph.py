@@ -128,6 +128,14 @@ def _join_scores(edge_table: DataFrame, large: bool, scores: DataFrame, key: str
     return edge_table.join(scores.hint("shuffle_hash") if large else scores, key)
 
 
+def _remaining_error(change: float, last_change: float | None) -> float:
+    """Geometric-tail estimate of the distance to the limit after a change of ``change``."""
+    if last_change is None or last_change <= 0:
+        return float("inf") if change > 0 else 0.0
+    r = change / last_change
+    return change * r / (1.0 - r) if r < 1.0 else float("inf")
+
+
 def _scores_schema(*cols: str) -> T.StructType:
     return T.StructType(
         [T.StructField("node", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in cols]
@@ -215,7 +223,11 @@ def hits(
     vectors are rescaled to sum 1 only at checkpoints (a scalar from the
     driver), which keeps them in floating-point range. The loop stops when the
     largest relative change of the hubs over ``check_every`` rounds, ignoring
-    values below 1e-9, is under ``tol``. Without edges every score is 0.
+    values below 1e-9, is under ``tol`` and the error still left, estimated
+    from the ratio of the last two changes as a geometric tail, is under a
+    quarter of it; a slowly converging graph (close leading singular values)
+    therefore runs longer instead of stopping early. Without edges every
+    score is 0.
     """
     spark = vertices.sparkSession
     nodes = vertices.select("node")
@@ -242,6 +254,7 @@ def hits(
 
     h = materialize(by_src.groupBy(F.col("src").alias("node")).agg(F.lit(1.0).alias("h")))
     done = 0
+    last_change = None
     while True:
         prev = h
         for _ in range(check_every):
@@ -253,8 +266,11 @@ def hits(
             return zeros
         h = materialize(h.select("node", (F.col("h") / F.lit(total)).alias("h")))
         done += check_every
-        if done > check_every and _max_relative_change(h, prev, "h", 1e-9) < tol:
-            break
+        if done > check_every:
+            change = _max_relative_change(h, prev, "h", 1e-9)
+            if change < tol and _remaining_error(change, last_change) < tol / 4:
+                break
+            last_change = change
         if done >= max_iter:
             LOG.warning("hits stopped at the round limit %d", max_iter)
             break
