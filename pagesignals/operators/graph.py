@@ -149,7 +149,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-5,
+    tol: float = 1e-4,
     max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
@@ -164,8 +164,11 @@ def pagerank(
     On large graphs the weighted edges are kept hash-partitioned by ``src``,
     with the same partition count as the aggregation that produces ``x``, so
     each round's join is partition-local and its only exchange is the
-    partial-aggregated ``groupBy(dst)``; small edge tables are broadcast. The loop stops when the largest relative change over
-    ``check_every`` rounds is below ``tol``; the error left is a fraction of it.
+    partial-aggregated ``groupBy(dst)``; small edge tables are broadcast.
+    The loop stops when the largest relative change over ``check_every``
+    rounds is below ``tol`` and the error still left, estimated from the
+    ratio of the last two changes as a geometric tail, is under a quarter
+    of it.
     """
     spark = vertices.sparkSession
     n = vertices.count()
@@ -183,6 +186,7 @@ def pagerank(
         vertices.select("node", F.lit(1.0 / n / (1.0 - damping)).alias("x")).repartition(parts, "node")
     )
     done = 0
+    last_change = None
     while True:
         prev = x
         for _ in range(check_every):
@@ -192,8 +196,10 @@ def pagerank(
             x = flow.unionByName(teleport).groupBy("node").agg(F.sum("x").alias("x"))
         x = materialize(x)
         done += check_every
-        if _max_relative_change(x, prev, "x", 1e-300) < tol:
+        change = _max_relative_change(x, prev, "x", 1e-300)
+        if change < tol and _remaining_error(change, last_change) < tol / 4:
             break
+        last_change = change
         if done >= max_iter:
             LOG.warning("pagerank stopped at the round limit %d", max_iter)
             break
