@@ -9,8 +9,10 @@ Jaccard similarity of their sets is at least ``THRESHOLD``.
 2. 32 bands of four minima bring representatives together. At similarity 0.75
    all bands miss a pair with probability 5e-6.
 3. Every member of a band's bucket is paired with the bucket's smallest
-   identifier. Members that these links don't join yet are paired among each
-   other, in tiles of bounded size.
+   identifier. Members that these links don't join yet are compared among each
+   other, in tiles of bounded size that also hold their sets. Only pairs that
+   reach the threshold there leave a tile, so a large group of texts that are
+   similar but below it makes no long list of pairs.
 4. The signatures of a pair are compared 16 minima at a time. The pair is
    dropped once the posterior probability of reaching the threshold falls below
    ``MISS``; most unrelated pairs end after the first batch.
@@ -37,8 +39,10 @@ PERCENT = 75  # similarity from which documents are linked
 HASHES, BANDS, BATCH = 128, 32, 16
 #: Probability of dropping a pair that reaches the threshold, for each comparison.
 MISS = 1e-5
-#: Members of a bucket that one task compares with as many others.
-TILE = 2000
+#: Members of a bucket, and shingles in their sets, that are compared with as many others at once.
+TILE, TILE_SHINGLES = 500, 1_000_000
+#: Bits of a shingle's hash that tiles compare. Chance matches can only let a pair through.
+CODE_BITS = 24
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
@@ -111,6 +115,17 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(sets)
 
 
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets, with ``CODE_BITS`` bits of each hash; equal ones stay, so sizes are those of the sets."""
+    hasher = bytewords.ByteHasher()
+    for batch in batches:
+        row = 0
+        for sets in _sets(batch.column(1), hasher):
+            codes = [(s >> np.uint64(64 - CODE_BITS)).astype(np.uint32).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(codes, pa.binary())], names=["doc_id", "codes"])
+            row += len(sets)
+
+
 @functools.cache
 def least_matches(percent: int = PERCENT, miss: float = MISS) -> np.ndarray:
     """For each number of compared minima (16, 32, ...), the fewest equal ones that keep a pair.
@@ -155,35 +170,40 @@ def _pruned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _tile_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Plausible pairs between different labels, in tiles of two blocks of a bucket's members.
+    """Similar pairs between different labels, in tiles of two blocks of a bucket's members.
 
     The rows of a tile arrive next to each other, but not always in one frame.
     """
-    least, rest = least_matches(), None
+    least, rest, seen = least_matches(), None, np.zeros(1 << CODE_BITS, dtype=bool)
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         keys = frame[["band", "i", "j"]].to_numpy()
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
-        yield _plausible_between(frame, [*zip(cuts, cuts[1:])], least)
+        yield _similar_between(frame, [*zip(cuts, cuts[1:])], least, seen)
         rest = frame.iloc[cuts[-1] :]
     if rest is not None and len(rest):
-        yield _plausible_between(rest, [(0, len(rest))], least)
+        yield _similar_between(rest, [(0, len(rest))], least, seen)
 
 
-def _plausible_between(frame: pd.DataFrame, tiles: list[tuple[int, int]], least: np.ndarray) -> pd.DataFrame:
+def _similar_between(frame: pd.DataFrame, tiles: list[tuple[int, int]], least: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
     ids, labels, block, i, j = (frame[c].to_numpy() for c in ("doc_id", "label", "block", "i", "j"))
-    signatures, found = _unpacked(frame["signature"]), [np.zeros((0, 2), dtype=np.int64)]
+    signatures, found = _unpacked(frame["signature"]), []
+    codes = [np.frombuffer(c, dtype=np.uint32) for c in frame["codes"]]
+    sizes = np.array([len(c) for c in codes])
     for begin, end in tiles:
         at = np.arange(begin, end)
         one, two = at[block[at] == i[begin]], at[block[at] == j[begin]]
-        step = max(1, 16_384 // max(1, len(two)))
-        for k in range(0, len(one), step):
-            a, b = np.repeat(one[k : k + step], len(two)), np.tile(two, len(one[k : k + step]))
-            new = (labels[a] != labels[b]) & ((ids[a] < ids[b]) | (i[begin] != j[begin]))
-            a, b = a[new], b[new]
-            alive = _plausible(signatures[a], signatures[b], least)
-            found.append(np.sort(np.stack([ids[a[alive]], ids[b[alive]]], axis=1), axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        for a in one:
+            b = two[(labels[two] != labels[a]) & ((ids[two] > ids[a]) | (i[begin] != j[begin]))]
+            b = b[_plausible(np.broadcast_to(signatures[a], (len(b), HASHES)), signatures[b], least)]
+            if not len(b):
+                continue
+            seen[codes[a]] = True
+            common = np.add.reduceat(seen[np.concatenate([codes[k] for k in b])], np.cumsum(sizes[b]) - sizes[b], dtype=np.int64)
+            seen[codes[a]] = False
+            b = b[100 * common >= PERCENT * (sizes[a] + sizes[b] - common)]
+            found += [(min(ids[a], x), max(ids[a], x)) for x in ids[b]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -248,7 +268,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = linkable.join(classes.select("set_key", F.col("head").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
     signatures = heads.select("doc_id", "signature")
 
-    members = heads.select("doc_id", F.explode("bands").alias("band"))
+    members = heads.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     buckets = stored(members.join(shared.select("band", "pivot"), "band"), "buckets")
 
@@ -261,15 +281,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Members whose links already lead to one document need no comparison with each other.
     joined = stored(components(links), "joined")
-    labelled = buckets.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
-    open_ = labelled.groupBy("band").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+    labelled = buckets.join(joined, "doc_id", "left").select(
+        "band", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("label"))
+    undecided = labelled.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("blocks"),
+    ).where("low < high")
+    left = stored(labelled.join(undecided.select("band", "blocks"), "band"), "undecided")
+    codes = docs.join(left.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_codes, "doc_id long, codes binary")
     dealt = (
-        labelled.join(open_.select("band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "band")
+        left
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("band", "doc_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(signatures, "doc_id")
+        .join(signatures.join(codes, "doc_id"), "doc_id")
     )
     tiles = dealt.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     more = _confirmed(tiles.mapInPandas(_tile_pairs, "a long, b long"), docs)
