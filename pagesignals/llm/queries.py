@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesignals.llm import decontamination, exact_dedup, near_dedup
+from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.is_contaminated(F.col("spans"), F.col("n_words")).alias("contaminated"),
         "spans",
     )
+
+
+#: Base rules of the page filter: host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, whether its URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "row.page_id", "host", "path", "rule", "verdict")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licence phrases and notices in its text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.phrase_report(licenses.scan_licenses(docs)).select(
+        "row.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "kept")
