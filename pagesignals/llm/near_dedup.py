@@ -43,6 +43,8 @@ MISS = 1e-5
 TILE, TILE_SHINGLES = 500, 1_000_000
 #: Bits of a shingle's hash that tiles compare. Chance matches can only let a pair through.
 CODE_BITS = 24
+#: Size of the bitmap that finds the texts to compare: 2 MB.
+FILTER_BITS = 1 << 24
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
@@ -206,11 +208,26 @@ def _similar_between(frame: pd.DataFrame, tiles: list[tuple[int, int]], least: n
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given identifiers.
+
+    A bitmap of hashed identifiers, ``FILTER_BITS`` large at any input size, drops
+    most other documents before the join has to move their texts.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmap = ids.select(F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot).alias("_bit")).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits"))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket")
+    return likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
+    sets = stored(_texts_of(docs, wanted).mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
@@ -288,7 +305,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("blocks"),
     ).where("low < high")
     left = stored(labelled.join(undecided.select("band", "blocks"), "band"), "undecided")
-    codes = docs.join(left.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_codes, "doc_id long, codes binary")
+    codes = _texts_of(docs, left.select("doc_id").distinct()).mapInArrow(_codes, "doc_id long, codes binary")
     dealt = (
         left
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

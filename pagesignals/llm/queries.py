@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, url_filter
+from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +57,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return licenses.phrase_report(licenses.scan_licenses(docs)).select(
         "row.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "kept")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how toxic its text is; a fifth is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = toxicity.learn(docs.where(~toxicity.held_out()), _table(spark, data_dir, "labels"))
+    # Texts are scored next to their identifier only, which is no input of the score.
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "row.doc_id", toxicity.held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where its token ids lie in the binary files, and their checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.token_index(_table(spark, data_dir, "documents"), tokenizer, end_id=2)
