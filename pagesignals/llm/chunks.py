@@ -26,7 +26,8 @@ def blocks(texts: pa.Array, prefix: bytes = b"") -> Iterator[tuple[int, int, pa.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if prefix:
-        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", pc.binary_join_element_wise(prefix, texts, b""))
+        wide = lambda value: pa.scalar(value, pa.large_binary())
+        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), wide(b""), pc.binary_join_element_wise(wide(prefix), texts, wide(b"")))
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, token_files, toxicity, url_filter
+from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, piece_sampling, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where its token ids lie in the binary files, and their checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.token_index(_table(spark, data_dir, "documents"), tokenizer, end_id=2)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, one sampled segmentation into pieces."""
+    return piece_sampling.sample_pieces(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
