@@ -209,10 +209,11 @@ def _similar_between(frame: pd.DataFrame, tiles: list[tuple[int, int]], least: n
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given identifiers.
+    """The documents with the given distinct identifiers.
 
     A bitmap of hashed identifiers, ``FILTER_BITS`` large at any input size, drops
-    most other documents before the join has to move their texts.
+    most other documents before the join has to move their texts. (A semi-join would
+    be moved below the bitmap by the optimizer.)
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bitmap = ids.select(F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot).alias("_bit")).groupBy("_bucket").agg(
@@ -220,7 +221,7 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     bit = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = docs.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket")
-    return likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
