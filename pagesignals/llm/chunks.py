@@ -18,10 +18,10 @@ _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
 
 
-def blocks(texts: pa.Array, prefix: bytes = b"") -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, prefix: bytes = b"", size: int = BLOCK) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray]]:
     """(first row, end row, distinct chunks, chunk number of each place, first place of each row).
 
-    Blocks hold about ``BLOCK`` bytes; a longer text is a block of its own. Nulls
+    Blocks hold about ``size`` bytes; a longer text is a block of its own. Nulls
     count as empty. ``prefix`` is put before each text that isn't empty.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -32,7 +32,7 @@ def blocks(texts: pa.Array, prefix: bytes = b"") -> Iterator[tuple[int, int, pa.
     raw = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = min(len(texts), max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, side="right")) - 1))
+        end = min(len(texts), max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1))
         data, rows = raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         cut = data == 0x20
         cut[1:] &= ~_BLANK[data[:-1]]

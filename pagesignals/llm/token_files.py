@@ -14,6 +14,7 @@ the packed ids, and the exceptions' places and full differences (uint32 each).
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -32,6 +33,8 @@ from pagesignals.llm import chunks
 from pagesignals.llm.storage import scratch_path
 
 MAGIC, BLOCK, PERCENTILE = b"TOKENID1", 4096, 95
+#: Bytes of text whose distinct chunks are encoded together.
+TEXT_BLOCK = 12 << 20
 _HEAD = struct.Struct("<IBI")
 #: Blanks beyond ASCII, next to which a text isn't cut into chunks.
 _OTHER_BLANKS = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -77,18 +80,48 @@ def from_bytes(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     return [None if n else int(x) for x, n in zip(names, null, strict=True)], counts, np.concatenate([*parts, np.zeros(0, np.uint32)])
 
 
+@functools.lru_cache(1)
+def token_lengths(tokenizer) -> np.ndarray:
+    """Bytes of each token: byte-level vocabularies write each byte as one character."""
+    out = np.zeros(max(tokenizer.get_vocab().values()) + 1, dtype=np.int64)
+    for token, k in tokenizer.get_vocab().items():
+        out[k] = len(token)
+    return out
+
+
+def _encode_chunks(tokenizer, distinct: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all chunks, and their number for each.
+
+    Chunks are put together for each call, and told apart by their bytes afterwards.
+    Those that don't begin with a space could join their neighbour, so they go alone.
+    """
+    words = distinct.to_pylist()
+    joins = np.array([w[:1] == b" " and w[-1:] not in b" \t\n\r\v\f\x1c\x1d\x1e\x1f" for w in words], dtype=bool)
+    sizes, parts = np.zeros(len(words), dtype=np.int64), [None] * len(words)
+    together = np.flatnonzero(joins)
+    for at in range(0, len(together), 2000):
+        some = [words[k] for k in together[at : at + 2000]]
+        ids = np.array(tokenizer.encode(b"".join(some).decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        cuts = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum([len(w) for w in some]), side="left") + 1
+        for k, a, b in zip(together[at : at + 2000], [0, *cuts], cuts):
+            parts[k], sizes[k] = ids[a:b], b - a
+    for k in np.flatnonzero(~joins):
+        parts[k] = np.array(tokenizer.encode(words[k].decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        sizes[k] = len(parts[k])
+    return np.concatenate([*parts, np.zeros(0, np.uint32)]), sizes
+
+
 def encode(tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, numbers of ids, ids) with ``end_id`` after each text.
 
     Each distinct chunk of a block is encoded once.
     """
     odd = set(np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _OTHER_BLANKS), False).to_numpy(zero_copy_only=False)))
-    for row, end, distinct, places, first in chunks.blocks(texts):
-        found = [e.ids for e in tokenizer.encode_batch(distinct.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-        found.append([end_id])
-        sizes = np.array([len(x) for x in found])
-        flat = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(sizes.sum()))
-        marked = np.insert(places, first[1:], len(found) - 1)
+    lengths = token_lengths(tokenizer)
+    for row, end, distinct, places, first in chunks.blocks(texts, size=TEXT_BLOCK):
+        flat, sizes = _encode_chunks(tokenizer, distinct, lengths)
+        flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
+        marked = np.insert(places, first[1:], len(sizes) - 1)
         count = sizes[marked]
         ids, ends = chunks.gathered(flat, (np.cumsum(sizes) - sizes)[marked], count), np.cumsum(count)[first[1:] + np.arange(end - row)]
         counts = np.diff(ends, prepend=0)
