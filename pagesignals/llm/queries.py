@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesignals.llm import decontamination, exact_dedup, licenses, near_dedup, piece_sampling, token_files, toxicity, url_filter
+from pagesignals.llm import decontamination, exact_dedup, licenses, line_dedup, near_dedup, piece_sampling, token_files, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, one sampled segmentation into pieces."""
     return piece_sampling.sample_pieces(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its text without lines that an earlier line resembles."""
+    return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
