@@ -97,7 +97,7 @@ class Pieces:
         """Piece ids of all places, one after the other, and their number for each place."""
         end = np.cumsum(pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64))
         data = np.frombuffer(b"".join(distinct.to_pylist()), dtype=np.uint8)
-        start = np.concatenate([[0], end[:-1]]).astype(np.int64)
+        start = np.concatenate([[0], end])[:-1].astype(np.int64)
         ids, share = self.lattice(data, start, end)
         active, at, drawn = np.arange(len(places)), end[places] - 1, []
         count = np.zeros(len(places), dtype=np.int64)
