@@ -63,7 +63,7 @@ def robots_filter(fetches: DataFrame, rules: DataFrame, agent: str = DEFAULT_AGE
     )
 
 
-def crawl_reach(records: DataFrame, budgets: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def crawl_reach(records: DataFrame, budgets: DataFrame) -> DataFrame:
     """Pages reached breadth-first from each domain's seed, first ``page_limit`` by ``(depth, url)``.
 
     All domains advance together, one level per round: the frontier joins
@@ -84,7 +84,7 @@ def crawl_reach(records: DataFrame, budgets: DataFrame, max_depth: int = 10_000)
     visited = materialize(seeds.select("domain", "url", F.lit(0).alias("depth")))
     frontier = visited
     depth = 0
-    while depth < max_depth:
+    while True:
         counts = visited.groupBy("domain").agg(F.count("*").alias("n")).join(limits, "domain")
         open_domains = counts.filter(F.col("n") < F.col("limit")).select("domain")
         step = (

@@ -15,7 +15,6 @@ loop test convergence between two stored vectors.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,7 +24,6 @@ from pyspark.sql import types as T
 from pagesignals.functions import urls
 from pagesignals.session import materialize
 
-LOG = logging.getLogger(__name__)
 
 GRAPH_FEATURES = ["pagerank", "hits_hub", "hits_authority", "in_degree", "out_degree", "clustering"]
 
@@ -201,8 +199,7 @@ def pagerank(
             break
         last_change = change
         if done >= max_iter:
-            LOG.warning("pagerank stopped at the round limit %d", max_iter)
-            break
+            raise RuntimeError(f"pagerank has not converged after {done} rounds")
     total = x.agg(F.sum("x")).collect()[0][0]
     out = materialize(x.select("node", (F.col("x") / F.lit(total)).alias("pagerank")))
     weighted.unpersist()
@@ -278,8 +275,7 @@ def hits(
                 break
             last_change = change
         if done >= max_iter:
-            LOG.warning("hits stopped at the round limit %d", max_iter)
-            break
+            raise RuntimeError(f"hits has not converged after {done} rounds")
     a = materialize(authority(h))
     a_total = a.agg(F.sum("a")).collect()[0][0] or 0.0
     scale = 1.0 / a_total if a_total > 0 else 0.0

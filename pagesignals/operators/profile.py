@@ -66,11 +66,19 @@ def _bounds(long_df: DataFrame) -> DataFrame:
 
 
 def _binned(long_df: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
+    """Adds ``bin``, from 1; the division may miss by one, so it is held against the edges of :func:`_grid`."""
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
+    near = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins))
     )
-    return long_df.join(F.broadcast(bounds), "feature").withColumn("bin", b.cast("int"))
+    b = F.col("bin")
+    moved = (
+        F.when((b > 1) & (F.col("value") < F.col("lo") + (b - 1) * width), b - 1)
+        .when((b < bins) & (width > 0) & (F.col("value") >= F.col("lo") + b * width), b + 1)
+        .otherwise(b)
+    )
+    placed = long_df.join(F.broadcast(bounds), "feature").withColumn("bin", near.cast("int"))
+    return placed.withColumn("bin", moved)
 
 
 def _grid(bounds: DataFrame, bins: int, labels: list[int], label: str) -> DataFrame:
@@ -210,21 +218,29 @@ def target_correlation(df: DataFrame, features: list[str], label: str, top_k: in
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair of columns; null when either column is constant.
 
-    MLlib computes the covariance matrix in one distributed pass over an
-    assembled vector (gaps read as 0); only the ``k x k`` matrix, bounded by
-    the column count, reaches the driver.
+    Columns (gaps read as 0) are standardised first, since MLlib takes a
+    variance below 1e-12 for none. It then computes the matrix in one
+    distributed pass; only its ``k x k`` values reach the driver.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
     filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
-    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(filled).select("_v")
+    stats = filled.agg(*[
+        F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd"), (F.min(c) < F.max(c)).alias("varies")).alias(c)
+        for c in columns
+    ]).first()
+    varies = [bool(stats[c].varies) and stats[c].sd > 0 for c in columns]
+    scaled = filled.select(*[
+        ((F.col(c) - stats[c].mean) / stats[c].sd if v else F.lit(0.0)).alias(c) for c, v in zip(columns, varies)
+    ])
+    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(scaled).select("_v")
     mat = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             r = float(mat[i][j])
-            rows.append((a, b, None if math.isnan(r) else (1.0 if i == j else r)))
+            rows.append((a, b, (1.0 if i == j else r) if varies[i] and varies[j] else None))
     return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 

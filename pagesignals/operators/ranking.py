@@ -104,44 +104,27 @@ def exact_percentiles(
 ) -> DataFrame:
     """Linearly interpolated percentiles per group, as the values at ranks ``(n - 1) p``.
 
-    Values are put into ``n_buckets`` value ranges per group (approximate
-    quantile boundaries), and the range totals give each target rank's range
-    and its rank inside it. Only rows of targeted ranges are then sorted,
-    within ``(group, range)``, so no task sorts a whole group and most rows
-    are dropped after one counting pass. Nulls are ignored. One output row
-    per group with one column per name in ``probs``.
+    Equal values are counted first, so a value that most rows share is one row
+    from then on. Running totals of the counts give the ranks that each value
+    covers, and one aggregate picks the values at the wanted ranks. Nulls are
+    ignored. One output row per group with one column per name in ``probs``.
     """
     v = F.col("_v")
     vals = df.filter(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    qs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = vals.groupBy(*group_cols).agg(
-        F.percentile_approx("_v", qs, 10 * n_buckets).alias("_bounds"), F.count("*").alias("_n")
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count("*").alias("_c"))
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    ranked = value_running_sum(counts, group_cols, "_v", ["_c"], descending=False, n_buckets=n_buckets)
+    ranked = ranked.join(sizes, group_cols) if group_cols else ranked.crossJoin(sizes)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank > F.col("cum__c") - F.col("_c")) & (rank <= F.col("cum__c")), v))
+
+    place = {name: (F.col("_n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    picked = ranked.groupBy(*group_cols, "_n").agg(
+        *[at(F.floor(p) + 1).alias(f"_lo_{name}") for name, p in place.items()],
+        *[at(F.ceil(p) + 1).alias(f"_hi_{name}") for name, p in place.items()],
     )
-    joined = vals.join(bounds, group_cols) if group_cols else vals.crossJoin(bounds)
-    bucketed = joined.select(*group_cols, "_v", "_n", F.size(F.filter("_bounds", lambda x: x < v)).alias("_b"))
-    totals = bucketed.groupBy(*group_cols, "_b").agg(F.count("*").alias("_c"), F.first("_n").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = totals.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    ends = []
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        frac = pos - F.floor(pos)
-        for end, rank in (("lo", F.floor(pos) + 1), ("hi", F.ceil(pos) + 1)):
-            ends.append(F.struct(F.lit(name).alias("name"), F.lit(end).alias("end"),
-                                 rank.cast("long").alias("rank"), frac.alias("frac")))
-    wanted = ranges.select(*group_cols, "_b", "_off", "_c", F.explode(F.array(*ends)).alias("t")).filter(
-        (F.col("t.rank") > F.col("_off")) & (F.col("t.rank") <= F.col("_off") + F.col("_c"))
-    ).select(*group_cols, "_b", (F.col("t.rank") - F.col("_off")).alias("_r"), "t.name", "t.end", "t.frac")
-    keys = wanted.select(*group_cols, "_b").distinct()
-    inner = Window.partitionBy(*group_cols, "_b").orderBy("_v")
-    picked = (
-        bucketed.join(keys, group_cols + ["_b"], "left_semi")
-        .select(*group_cols, "_b", "_v", F.row_number().over(inner).alias("_r"))
-        .join(wanted, group_cols + ["_b", "_r"])
-    )
-    ends_wide = picked.groupBy(*group_cols, "name").agg(
-        F.first("frac").alias("frac"),
-        F.max(F.when(F.col("end") == "lo", v)).alias("v_lo"),
-        F.max(F.when(F.col("end") == "hi", v)).alias("v_hi"),
-    ).select(*group_cols, "name", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("q"))
-    return ends_wide.groupBy(*group_cols).pivot("name", list(probs)).agg(F.first("q"))
+    return picked.select(*group_cols, *[
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (p - F.floor(p))).alias(name)
+        for name, p in place.items()
+    ])

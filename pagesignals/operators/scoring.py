@@ -97,11 +97,11 @@ def graph_median_fill(rows: DataFrame, url_col: str, scores: DataFrame,
     )
 
 
-def latest_page_per_key(parsed: DataFrame) -> DataFrame:
-    """For each URL key, the parsed page of its latest fetch (largest ``fetched_at``, then id)."""
+def latest_page_per_key(parsed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each URL key ``_key`` in ``wanted``, the parsed page of its latest fetch (largest ``fetched_at``, then id)."""
     latest = parsed.select(
         urls.url_key("url").alias("_key"), "fetched_at", "fetch_id", "url"
-    ).groupBy("_key").agg(F.max(F.struct("fetched_at", "fetch_id", "url")).alias("l"))
+    ).join(wanted, "_key", "left_semi").groupBy("_key").agg(F.max(F.struct("fetched_at", "fetch_id", "url")).alias("l"))
     chosen = latest.select("_key", F.col("l.fetch_id").alias("fetch_id"), F.col("l.url").alias("page_url"))
     return chosen.join(parsed.select("fetch_id", "page"), "fetch_id")
 
@@ -119,9 +119,9 @@ def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame,
     content, metadata and structure feature; graph features come from
     :func:`graph_median_fill`.
     """
-    pages = latest_page_per_key(parsed)
-    req = requests.withColumn("_key", urls.url_key("url")).join(pages, "_key", "left")
-    derived = tx.topic_query(pg.full_title(F.col("page")))
+    keyed = requests.withColumn("_key", urls.url_key("url"))
+    req = keyed.join(latest_page_per_key(parsed, keyed.select("_key")), "_key", "left")
+    derived = tx.topic_query(pg.stored_title(F.col("page")))
     override = tx.strip(F.col("query_override"))
     query = (
         F.when(~tx.is_blank(F.col("query_override")), override)

@@ -28,10 +28,10 @@ def default_stop_words() -> list[str]:
 
 def document_terms(docs: DataFrame, key: str, text_col: str, stop_words: list[str]) -> DataFrame:
     """``(key, term, tf)``: unigram and bigram counts per document."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else F.array().cast("array<string>")
+    stops = sorted(set(stop_words))
     toks = F.filter(
         F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN_PATTERN), 0),
-        lambda t: ~F.array_contains(stops, t),
+        lambda t: ~t.isin(stops),
     )
     t = docs.select(key, toks.alias("t"))
     n = F.size("t")
@@ -73,9 +73,8 @@ def wide_weights(rows: DataFrame, weights: DataFrame, vocabulary_terms: list[str
     """``rows`` plus one ``tfidf_<term>`` column per vocabulary term, 0 where absent."""
     if not vocabulary_terms:
         return rows
-    piv = weights.groupBy(key).pivot("term", vocabulary_terms).agg(F.first("weight"))
-    out = rows.join(piv, key, "left")
-    return out.select(
-        *rows.columns,
-        *[F.coalesce(F.col(f"`{t}`"), F.lit(0.0)).alias(f"tfidf_{t}") for t in vocabulary_terms],
-    )
+    names = [f"tfidf_{t}" for t in vocabulary_terms]
+    # Renamed before the join: a term may be called like a column of the rows.
+    wide = weights.withColumnRenamed(key, "_key").groupBy("_key").pivot("term", vocabulary_terms).agg(F.first("weight"))
+    out = rows.join(wide.toDF("_key", *names), F.col(key) == F.col("_key"), "left")
+    return out.select(*rows.columns, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])

@@ -13,7 +13,6 @@ recomputed; the iterative graph stages are checkpointed to the shared folder.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -24,12 +23,13 @@ from pyspark.sql import functions as F
 from pagesignals.operators import graph as g
 from pagesignals.operators import pages as pg
 from pagesignals.operators import queries as qu
-from pagesignals.session import materialize
+from pagesignals.session import materialize, qualified
 from pagesignals.sources import fetches as fe
 from pagesignals.sources import serp as se
+from pagesignals.sources import storage
 
-TABLES = ["page_fetches", "serp_responses", "audit_requests", "crawl_budgets", "robots_rules",
-          "scenarios"]
+TABLES = ["page_fetches", "index_fetches", "serp_responses", "audit_requests", "crawl_budgets",
+          "robots_rules", "scenarios"]
 
 _LOCK = threading.Lock()
 _CACHE: dict[tuple, "Corpus"] = {}
@@ -39,32 +39,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _fingerprint(data_dir: str) -> tuple | None:
-    parts = []
-    for name in TABLES:
-        p = table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-        except OSError:
-            if "://" in data_dir:
-                return None
-            parts.append((name, None))
-            continue
-        parts.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(parts)
-
-
 def corpus(spark: SparkSession, data_dir: str) -> "Corpus":
-    """The shared stages for ``data_dir`` in this application."""
-    fp = _fingerprint(data_dir)
-    if fp is None:
-        return Corpus(spark, data_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), fp)
+    """The shared stages for the present content of ``data_dir`` in this application.
+
+    Stages of earlier content are released first: Spark would otherwise answer
+    the new plans, which read the same paths, from their cached rows.
+    """
+    version = storage.tables_version(spark, [table_path(data_dir, n) for n in TABLES])
+    key = (spark.sparkContext.applicationId, qualified(spark, data_dir))
     with _LOCK:
         c = _CACHE.get(key)
-        if c is None:
-            c = Corpus(spark, data_dir)
-            _CACHE[key] = c
+        if c is None or c.version != version:
+            if c is not None:
+                c.release()
+            c = _CACHE[key] = Corpus(spark, data_dir, version)
         return c
 
 
@@ -77,9 +65,10 @@ def forget(spark: SparkSession | None = None) -> None:
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, version: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.version = version
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -94,7 +83,7 @@ class Corpus:
 
     def read(self, name: str) -> DataFrame:
         path = table_path(self.data_dir, name)
-        if name == "page_fetches":
+        if name in ("page_fetches", "index_fetches"):
             return fe.read_page_fetches(self.spark, path)
         if name == "serp_responses":
             return se.read_serp_responses(self.spark, path)
@@ -120,6 +109,12 @@ class Corpus:
     def records(self) -> DataFrame:
         return self._keep(pg.page_records(self.parsed))
 
+    @cached_property
+    def crawled_links(self) -> DataFrame:
+        """URL and outbound links of every accepted fetch, index pages included."""
+        index = pg.page_records(pg.parse_pages(fe.accepted_fetches(self.read("index_fetches"))))
+        return self.records.select("url", "outbound_links").union(index.select("url", "outbound_links"))
+
     @cached_property
     def queries_ordered(self) -> DataFrame:
         return self._keep(qu.build_queries_ordered(self.records))

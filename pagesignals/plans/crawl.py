@@ -127,7 +127,7 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     c = corpus(spark, data_dir)
-    return cr.crawl_reach(c.records, c.read("crawl_budgets"))
+    return cr.crawl_reach(c.crawled_links, c.read("crawl_budgets"))
 
 
 def serp_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

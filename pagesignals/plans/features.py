@@ -40,10 +40,12 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table plus one ``tfidf_<term>`` column per vocabulary term."""
+    """The labelled table plus one ``tfidf_<term>`` column per vocabulary term, written out."""
     c = corpus(spark, data_dir)
     names = [r.term for r in c.vocabulary.orderBy("idx").collect()]
-    return tf.wide_weights(labelled(spark, data_dir), c.tfidf_weights, names, "fetch_id")
+    out = dataset_output(spark, data_dir, "feature_matrix")
+    tf.wide_weights(c.labelled, c.tfidf_weights, names, "fetch_id").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def term_class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

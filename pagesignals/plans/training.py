@@ -1,11 +1,9 @@
 """Model training, explanation and persistence jobs, each ``(spark, data_dir) -> DataFrame``.
 
-The search sizes of these jobs are set by ``SEARCH`` below; the library
-functions take them as parameters. The full searches (30 candidates for the
-linear model and the forest, 40 for boosting, 5 folds, 100-599 trees or
-rounds) cost one Spark job per boosting round and fold, so these jobs run
-smaller searches over the same parameter spaces; pass the full sizes on a
-cluster.
+The ``train_`` jobs search 30 candidates (boosting: 40) over five folds. With
+100 to 599 trees or rounds a candidate, that is work for a cluster, so jobs that
+only need some fitted tree model fit one with the parameters in ``PLAIN_FOREST``
+and ``PLAIN_BOOSTING`` when no searched one is stored for the present input.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pagesignals.operators import evaluation as ev
 from pagesignals.operators import models as md
 from pagesignals.operators import pages as pg
 from pagesignals.operators import sampling as sm
+from pagesignals.plans.corpus import corpus
 from pagesignals.plans.features import labelled
 from pagesignals.session import dataset_output
 from pagesignals.sources import storage
@@ -25,11 +24,9 @@ from pagesignals.sources import storage
 LABEL = pg.LABEL
 FEATURES = pg.NUMERIC_FEATURES
 
-# Search sizes of the registered jobs: (candidates, folds).
-SEARCH = {"logreg": (4, 3), "random_forest": (2, 2), "boosted_trees": (2, 2)}
-FOREST_TREES = (100, 600)
-BOOSTING_ROUNDS = (10, 30)
-BOOSTING_DEPTH = (3, 6)
+FOLDS = 5
+PLAIN_FOREST = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 2, "featureSubsetStrategy": "sqrt", "weightCol": "w_balanced"}
+PLAIN_BOOSTING = {"maxIter": 20, "maxDepth": 4, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "stepSize": 0.1}
 METRIC_COLUMNS = ["model", "precision", "recall", "f1", "roc_auc", "pr_auc", "n_test", "n_pos_test"]
 
 
@@ -42,9 +39,20 @@ def prepared(spark: SparkSession, data_dir: str, folds: int = 5) -> tuple[DataFr
     return md.with_weights(train, LABEL), md.with_weights(test, LABEL)
 
 
+def _version_file(spark: SparkSession, data_dir: str, name: str) -> str:
+    return dataset_output(spark, data_dir, f"model_versions/{name}.txt")
+
+
+def _save(spark: SparkSession, data_dir: str, name: str, model: PipelineModel) -> None:
+    """Store the model and, after it, the version of the input that it was fitted on."""
+    mark = _version_file(spark, data_dir, name)
+    storage.write_text_file(spark, mark, "")
+    model.write().overwrite().save(dataset_output(spark, data_dir, f"models/{name}"))
+    storage.write_text_file(spark, mark, corpus(spark, data_dir).version)
+
+
 def _finish(spark: SparkSession, data_dir: str, name: str, model: PipelineModel, test: DataFrame) -> DataFrame:
-    folder = dataset_output(spark, data_dir, f"models/{name}")
-    model.write().overwrite().save(folder)
+    _save(spark, data_dir, name, model)
     scores = md.positive_probability(model, test, "fetch_id").withColumn("model", F.lit(name))
     metrics = ev.evaluate(scores)
     storage.save_metrics(spark, metrics, dataset_output(spark, data_dir, "model_metrics"))
@@ -52,21 +60,20 @@ def _finish(spark: SparkSession, data_dir: str, name: str, model: PipelineModel,
 
 
 def _search(spark, data_dir, kind: str):
-    n_cand, folds = SEARCH[kind]
-    train, test = prepared(spark, data_dir, folds)
+    train, test = prepared(spark, data_dir, FOLDS)
     if kind == "logreg":
         n_train = train.count()
-        cands = md.logreg_candidates(n_cand, 42, n_train)
+        cands = md.logreg_candidates(30, 42)
         model, scores, best = md.random_search(md.new_logreg(), cands, md.logreg_translate(n_train), train,
-                                               FEATURES, True, folds)
+                                               FEATURES, True, FOLDS)
     elif kind == "random_forest":
-        cands = md.forest_candidates(n_cand, 42, FOREST_TREES)
+        cands = md.forest_candidates(30, 42)
         model, scores, best = md.random_search(md.new_forest(), cands, md.forest_translate, train, FEATURES,
-                                               False, folds)
+                                               False, FOLDS)
     else:
-        cands = md.boosting_candidates(n_cand, 42, BOOSTING_ROUNDS, BOOSTING_DEPTH)
+        cands = md.boosting_candidates(40, 42)
         model, scores, best = md.random_search(md.new_boosting(), cands, md.boosting_translate, train,
-                                               FEATURES, False, folds)
+                                               FEATURES, False, FOLDS)
     return model, test, cands, scores, best
 
 
@@ -106,12 +113,21 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("epochs", F.lit(epochs))
 
 
+def _is_current(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return storage.read_text_file(spark, _version_file(spark, data_dir, name)) == corpus(spark, data_dir).version
+
+
 def _trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
-    folder = dataset_output(spark, data_dir, f"models/{name}")
-    if not storage.path_exists(spark, folder):
-        {"logreg": train_logreg, "random_forest": train_random_forest,
-         "boosted_trees": train_boosted_trees}[name](spark, data_dir)
-    return PipelineModel.load(folder)
+    """The model stored for the present input, fitted first when there is none."""
+    if not _is_current(spark, data_dir, name):
+        if name == "logreg":
+            train_logreg(spark, data_dir)
+        else:
+            plain = {"random_forest": md.new_forest().setParams(**PLAIN_FOREST),
+                     "boosted_trees": md.new_boosting().setParams(**PLAIN_BOOSTING)}[name]
+            train, _ = prepared(spark, data_dir)
+            _save(spark, data_dir, name, md.pipeline_for(plain, train, FEATURES, False).fit(train))
+    return PipelineModel.load(dataset_output(spark, data_dir, f"models/{name}"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +140,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load whichever saved models exist, with their feature order."""
+    """Feature order of every model stored for the present input, read back; a forest is fitted and saved if need be."""
+    _trained(spark, data_dir, "random_forest")
     rows = []
     for name in ["logreg", "random_forest", "boosted_trees", "mlp"]:
-        folder = dataset_output(spark, data_dir, f"models/{name}")
-        if storage.path_exists(spark, folder):
-            m = PipelineModel.load(folder)
+        if _is_current(spark, data_dir, name):
+            m = PipelineModel.load(dataset_output(spark, data_dir, f"models/{name}"))
             rows += [(name, i, f) for i, f in enumerate(md.feature_order(m))]
     return spark.createDataFrame(rows, "model string, position int, feature string")
 

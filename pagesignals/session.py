@@ -2,7 +2,7 @@
 
 Iterative jobs cut their lineage with reliable ``checkpoint()`` into the
 folder the cluster names in ``spark.checkpoint.dir``; job outputs default to
-a ``pagesignals`` folder beside it unless ``pagesignals.output.dir`` is set.
+a ``pagesignals-output`` folder in it unless ``pagesignals.output.dir`` is set.
 The library never picks a machine-local folder itself: without either
 setting it raises.
 """
@@ -10,7 +10,6 @@ setting it raises.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +49,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``pagesignals.output.dir`` or a folder under the checkpoint dir."""
+    """Folder for job outputs: ``pagesignals.output.dir`` or a folder under the checkpoint dir.
+
+    It is the same in every application, so a rerun replaces earlier output.
+    """
     configured = spark.conf.get("pagesignals.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/pagesignals-output"
+    # The context checkpoints into a new subfolder for each application.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return shared.rstrip("/") + "/pagesignals-output"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, absolute, without a trailing slash."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
 def dataset_output(spark: SparkSession, dataset_dir: str, name: str) -> str:
     """Output path of table ``name`` derived from the input folder ``dataset_dir``."""
-    tag = os.path.basename(os.path.normpath(dataset_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(dataset_dir).encode("utf-8")).hexdigest()[:8]
+    full = qualified(spark, dataset_dir)
+    tag = full.rpartition("/")[2] or "data"
+    digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:8]
     return f"{output_root(spark)}/{tag}-{digest}/{name}"
 
 

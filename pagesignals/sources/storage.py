@@ -7,11 +7,11 @@ system. Writes overwrite, so reruns replace earlier output.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 CSV_OPTIONS = {
     "header": "true",
@@ -78,6 +78,29 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().toString()) for st in fs.listStatus(p)]
 
 
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None where there is none."""
+    if not path_exists(spark, path):
+        return None
+    return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def source_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of a table's files; the table is one file or a folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def tables_version(spark: SparkSession, paths: list[str]) -> str:
+    """A value that changes when a file of these tables is added, removed or rewritten."""
+    found = [source_files(spark, p) for p in paths if path_exists(spark, p)]
+    if not found:
+        return "no files"
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = reduce(DataFrame.union, found).agg(F.count(F.lit(1)), F.sum(each)).first()
+    return f"{row[0]} files, {row[1]}"
+
+
 def save_metrics(spark: SparkSession, metrics: DataFrame, folder: str) -> list[str]:
     """One indented JSON document per model, ``<folder>/<model>.json``.
 
@@ -117,20 +140,16 @@ def save_graph(vertices: DataFrame, edges: DataFrame, folder: str) -> None:
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
 
 
-def load_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame] | None:
-    try:
-        v = spark.read.parquet(f"{folder}/vertices")
-        e = spark.read.parquet(f"{folder}/edges")
-        return v, e
-    except AnalysisException:
-        return None
+def load_or_build_graph(spark: SparkSession, folder: str, version: str, build) -> tuple[DataFrame, DataFrame]:
+    """The graph stored for this ``version`` of the pages, or ``build()`` saved first.
 
-
-def load_or_build_graph(spark: SparkSession, folder: str, build) -> tuple[DataFrame, DataFrame]:
-    """The stored graph, or ``build()`` saved first when no graph is stored."""
-    got = load_graph(spark, folder)
-    if got is None:
-        v, e = build()
-        save_graph(v, e, folder)
-        got = load_graph(spark, folder)
-    return got
+    The version is cleared before the tables are replaced and written after
+    them, so a graph whose writing was interrupted is built again.
+    """
+    mark = f"{folder}/version.txt"
+    if read_text_file(spark, mark) != version:
+        vertices, edges = build()
+        write_text_file(spark, mark, "")
+        save_graph(vertices, edges, folder)
+        write_text_file(spark, mark, version)
+    return spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges")

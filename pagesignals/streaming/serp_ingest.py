@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesignals.sources import serp as se
+from pagesignals.sources import storage
 
 
 def _itemised(stream: DataFrame, count: int) -> DataFrame:
@@ -39,9 +40,9 @@ def start(
     available_now: bool = True,
     file_pattern: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the results and quarantine streams over the response files in folder ``source``.
+    """Start the results and quarantine streams over the response files in ``source``.
 
-    ``file_pattern`` limits the stream to file names matching a glob.
+    ``source`` is a folder, or a pattern of files and folders. ``file_pattern`` limits the stream to file names matching a glob.
     """
     reader = spark.readStream.schema(se.SERP_RESPONSES_SCHEMA)
     if file_pattern:
@@ -99,11 +100,10 @@ def run_available(spark: SparkSession, source: str, results_path: str, quarantin
 
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:
     """The current results table: per query, the rows written by its latest batch."""
-    try:
-        all_rows = spark.read.parquet(results_path)
-    except Exception:
+    if not storage.path_exists(spark, results_path):
         return spark.createDataFrame([], "query_id string, rank int, response_id bigint, query string, "
                                          "source_url string, url string, title string, snippet string")
+    all_rows = spark.read.parquet(results_path)
     latest = all_rows.groupBy("query_id").agg(F.max("batch_id").alias("batch_id"))
     return all_rows.join(latest, ["query_id", "batch_id"], "left_semi").select(*se.RESULT_COLUMNS)
 
