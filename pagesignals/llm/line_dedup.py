@@ -5,8 +5,9 @@ lines match when the Jaccard similarity of their sets is at least ``PERCENT``. O
 matching lines the later one goes, by document and line number.
 
 Words are ordered from rare to common. Matching lines then share a word among the
-first quarter of each, so only these prefixes are joined; sizes and positions
-rule out most of the pairs that meet, and the rest is verified on the whole sets.
+first quarter of each, so only these prefixes are joined. Sizes, positions and a
+64-bit parity mask of each set rule out most of the pairs that meet; the words of
+the rest are read again from the texts and verified on the whole sets.
 Copies of a line form one class first, so they are never paired with each other.
 """
 
@@ -14,10 +15,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesignals.llm.bitmap import likely_among
 from pagesignals.llm.storage import stored
 
 PERCENT = 75
@@ -26,49 +29,69 @@ SLOTS = 1 << 16
 _HASH_BITS = 55
 
 
-def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+_BLANKS = r"[\x20\x09-\x0D]+"
+_PLACE = ["doc_id", "line"]
 
 
 def _slot(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said")).select("doc_id", "line", _words(F.col("said")).alias("words"))
+def _coded_words(docs: DataFrame, text_col: str) -> Callable[[Column], Column]:
+    """Turns a line into the sorted codes of its distinct words: how common each is, then its hash."""
+    words = docs.select(F.explode(F.split(F.lower(text_col), _BLANKS)).alias("w"))
+    levels = [0] * SLOTS
+    for slot, n in words.groupBy(_slot(F.col("w")).alias("slot")).count().collect():  # SLOTS rows at most
+        levels[slot] = min(255, int(8 * math.log2(n + 1)))
+    common = F.from_json(F.lit(json.dumps(levels)), "array<bigint>")
+
+    def code(word: Column) -> Column:
+        return F.shiftleft(F.get(common, _slot(word)), _HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+
+    return lambda line: F.sort_array(F.array_distinct(F.array_remove(F.transform(F.split(F.lower(line), _BLANKS), code), code(F.lit("")))))
+
+
+def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (a, b) of places whose whole sets reach the threshold."""
+    sides = [words.select(F.struct(*_PLACE).alias(s), F.col("words").alias(f"words_{s}")) for s in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("common", F.size(F.array_intersect("words_a", "words_b")))
+    return both.where(100 * F.col("common") >= PERCENT * (F.size("words_a") + F.size("words_b") - F.col("common")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, line) of every line that matches an earlier one; lines count from 0.
 
-    Lines without words are left alone; null texts have no lines.
+    Lines without words are left alone, and so are rows without an identifier;
+    null texts have no lines.
     """
-    lines = _lines(docs, id_col, text_col).where(F.size("words") > 0)
-    counted = lines.select(F.explode("words").alias("w")).groupBy(_slot(F.col("w")).alias("slot")).count().collect()  # SLOTS rows at most
-    levels = [0] * SLOTS
-    for slot, n in counted:
-        levels[slot] = min(255, int(8 * math.log2(n + 1)))
-    common = F.from_json(F.lit(json.dumps(levels)), "array<bigint>")
-    code = lambda w: F.shiftleft(F.get(common, _slot(w)), _HASH_BITS).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
-    coded = lines.select("doc_id", "line", F.sort_array(F.transform("words", code)).alias("words"))
-    coded = coded.withColumn("key", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")))
-    classes = stored(coded.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words")), "lines")
+    coded = _coded_words(docs, text_col)
+    lines = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said")
+    ).where(F.col("said").rlike(r"[^\x20\x09-\x0D]"))
 
     size = F.size("words")
-    prefix = size - F.ceil(size * PERCENT / 100).cast("int") + 1
-    heads = classes.select("key", size.alias("n"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
+    parity = F.expr("aggregate(words, 0L, (mask, w) -> mask ^ shiftleft(1L, cast(w & 63 as int)))")
+    sets = lines.select(*_PLACE, coded(F.col("said")).alias("words")).select(
+        F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
+        F.struct(*_PLACE, size.alias("n"), parity.alias("mask"), prefix.alias("prefix")).alias("first"))
+    classes = stored(sets.groupBy("key", "key2").agg(F.min("first").alias("first")).select("first.*"), "lines")
+
+    heads = classes.select(*_PLACE, "n", "mask", F.posexplode("prefix").alias("at", "word"))
     a, b = heads.alias("a"), heads.alias("b")
-    least = F.col("a.n") + F.col("b.n")  # common words needed: PERCENT / (100 + PERCENT) of both sizes
+    both = F.col("a.n") + F.col("b.n")  # common words needed: PERCENT / (100 + PERCENT) of both sizes
     ahead = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.struct("a.n", "a.key") < F.struct("b.n", "b.key"))
-                   & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & ((100 + PERCENT) * ahead >= PERCENT * least))
-    pairs = pairs.select(F.col("a.key").alias("ka"), F.col("b.key").alias("kb")).distinct()
-    sides = [classes.select(F.col("key").alias(f"k{s}"), F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab"]
-    both = pairs.join(sides[0], "ka").join(sides[1], "kb").withColumn("common", F.size(F.array_intersect("words_a", "words_b")))
-    similar = both.where(100 * F.col("common") >= PERCENT * (F.size("words_a") + F.size("words_b") - F.col("common")))
-    later = similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("ka")).otherwise(F.col("kb")).alias("key")).distinct()
-    firsts = classes.join(later, "key", "left_anti").select(F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"))
-    return lines.select("doc_id", "line").join(firsts, ["doc_id", "line"], "left_anti")
+    apart = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))  # at most the words that only one line has
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word"))
+                   & ((100 + PERCENT) * apart <= (100 - PERCENT) * both)
+                   & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & ((100 + PERCENT) * ahead >= PERCENT * both)
+                   & (F.struct("a.n", "a.doc_id", "a.line") < F.struct("b.n", "b.doc_id", "b.line")))
+    pairs = stored(pairs.select(F.struct("a.doc_id", "a.line").alias("a"), F.struct("b.doc_id", "b.line").alias("b")).distinct(), "line-pairs")
+
+    places = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
+    words = likely_among(lines, places, _PLACE).select(*_PLACE, coded(F.col("said")).alias("words")).join(places, _PLACE)
+    later = _similar(pairs, stored(words, "line-words")).select(F.greatest("a", "b").alias("place")).distinct().select("place.*")
+    return lines.select(*_PLACE).join(classes.select(*_PLACE).join(later, _PLACE, "left_anti"), _PLACE, "left_anti")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

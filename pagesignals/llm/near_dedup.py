@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesignals.llm import bytewords
+from pagesignals.llm.bitmap import likely_among
 from pagesignals.llm.storage import stored
 
 SHINGLE = 5
@@ -43,8 +44,6 @@ MISS = 1e-5
 TILE, TILE_SHINGLES = 500, 1_000_000
 #: Bits of a shingle's hash that tiles compare. Chance matches can only let a pair through.
 CODE_BITS = 24
-#: Size of the bitmap that finds the texts to compare: 2 MB.
-FILTER_BITS = 1 << 24
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
@@ -209,19 +208,8 @@ def _similar_between(frame: pd.DataFrame, tiles: list[tuple[int, int]], least: n
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given distinct identifiers.
-
-    A bitmap of hashed identifiers, ``FILTER_BITS`` large at any input size, drops
-    most other documents before the join has to move their texts. (A semi-join would
-    be moved below the bitmap by the optimizer.)
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bitmap = ids.select(F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot).alias("_bit")).groupBy("_bucket").agg(
-        F.bitmap_construct_agg("_bit").alias("_bits"))
-    bit = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = docs.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket")
-    return likely.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id")
+    """The documents with the given distinct identifiers; few other texts are moved for it."""
+    return likely_among(docs, ids, ["doc_id"]).select("doc_id", "text").join(ids, "doc_id")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
