@@ -6,7 +6,7 @@ matching lines the later one goes, by document and line number.
 
 Words are ordered from rare to common. Matching lines then share a word among the
 first quarter of each, so only these prefixes are joined. Sizes, positions and a
-64-bit parity mask of each set rule out most of the pairs that meet; the words of
+128-bit parity mask of each set rule out most of the pairs that meet; the words of
 the rest are read again from the texts and verified on the whole sets.
 Copies of a line form one class first, so they are never paired with each other.
 """
@@ -71,17 +71,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    parity = F.expr("aggregate(words, 0L, (mask, w) -> mask ^ shiftleft(1L, cast(w & 63 as int)))")
+    parity = [F.expr(f"aggregate(words, 0L, (mask, w) -> mask ^ if((w & 64) = {half}, shiftleft(1L, cast(w & 63 as int)), 0L))") for half in (0, 64)]
     sets = lines.select(*_PLACE, coded(F.col("said")).alias("words")).select(
         F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
-        F.struct(*_PLACE, size.alias("n"), parity.alias("mask"), prefix.alias("prefix")).alias("first"))
+        F.struct(*_PLACE, size.alias("n"), parity[0].alias("mask"), parity[1].alias("mask2"), prefix.alias("prefix")).alias("first"))
     classes = stored(sets.groupBy("key", "key2").agg(F.min("first").alias("first")).select("first.*"), "lines")
 
-    heads = classes.select(*_PLACE, "n", "mask", F.posexplode("prefix").alias("at", "word"))
+    heads = classes.select(*_PLACE, "n", "mask", "mask2", F.posexplode("prefix").alias("at", "word"))
     a, b = heads.alias("a"), heads.alias("b")
     both = F.col("a.n") + F.col("b.n")  # common words needed: PERCENT / (100 + PERCENT) of both sizes
     ahead = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    apart = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))  # at most the words that only one line has
+    # At most the number of words that only one of the lines has.
+    apart = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask"))) + F.bit_count(F.col("a.mask2").bitwiseXOR(F.col("b.mask2")))
     pairs = a.join(b, (F.col("a.word") == F.col("b.word"))
                    & ((100 + PERCENT) * apart <= (100 - PERCENT) * both)
                    & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & ((100 + PERCENT) * ahead >= PERCENT * both)
