@@ -8,7 +8,11 @@ Words are ordered from rare to common. Matching lines then share a word among th
 first quarter of each, so only these prefixes are joined. Sizes, positions and a
 128-bit parity mask of each set rule out most of the pairs that meet; the words of
 the rest are read again from the texts and verified on the whole sets.
-Copies of a line form one class first, so they are never paired with each other.
+
+Two steps keep large groups from being paired with themselves. Copies of a line form
+one class. Then each class is compared with up to four leaders, the first classes with
+the same smallest or largest hash in their prefix, by two hash functions. One earlier
+match settles a line, so only lines that are still open look among all others.
 """
 
 from __future__ import annotations
@@ -33,29 +37,50 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 _PLACE = ["doc_id", "line"]
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), _BLANKS)
+
+
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
 def _coded_words(docs: DataFrame, text_col: str) -> Callable[[Column], Column]:
     """Turns a line into the sorted codes of its distinct words: how common each is, then its hash."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), _BLANKS)).alias("w"))
+    words = docs.select(F.explode(_words(F.col(text_col))).alias("w"))
     levels = [0] * SLOTS
-    for slot, n in words.groupBy(_slot(F.col("w")).alias("slot")).count().collect():  # SLOTS rows at most
+    for slot, n in words.groupBy(_slot(F.xxhash64("w")).alias("slot")).count().collect():  # SLOTS rows at most
         levels[slot] = min(255, int(8 * math.log2(n + 1)))
     common = F.from_json(F.lit(json.dumps(levels)), "array<bigint>")
 
-    def code(word: Column) -> Column:
-        return F.shiftleft(F.get(common, _slot(word)), _HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+    def code(hashed: Column) -> Column:
+        return F.shiftleft(F.get(common, _slot(hashed)), _HASH_BITS).bitwiseOR(hashed.bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+
+    def coded(line: Column) -> Column:
+        hashes = F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
+        return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code))
 
-    return lambda line: F.sort_array(F.array_distinct(F.array_remove(F.transform(F.split(F.lower(line), _BLANKS), code), code(F.lit("")))))
+    return coded
+
+
+def _may_match() -> Column:
+    """Whether the sizes and masks of a and b allow a match."""
+    # At most the number of words that only one of the lines has.
+    apart = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask"))) + F.bit_count(F.col("a.mask2").bitwiseXOR(F.col("b.mask2")))
+    return (((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("a.n") + F.col("b.n")))
+            & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n"))
+            & (F.struct("a.doc_id", "a.line") < F.struct("b.doc_id", "b.line")))
 
 
-def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs (a, b) of places whose whole sets reach the threshold."""
+def _matched(pairs: DataFrame, lines: DataFrame, coded: Callable[[Column], Column]) -> DataFrame:
+    """The places b of those pairs (a, b) whose whole sets reach the threshold."""
+    pairs = stored(pairs.select(*(F.struct(f"{s}.doc_id", f"{s}.line").alias(s) for s in "ab")).distinct(), "line-pairs")
+    places = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
+    words = stored(likely_among(lines, places, _PLACE).select(*_PLACE, coded(F.col("said")).alias("words")).join(places, _PLACE), "line-words")
     sides = [words.select(F.struct(*_PLACE).alias(s), F.col("words").alias(f"words_{s}")) for s in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("common", F.size(F.array_intersect("words_a", "words_b")))
-    return both.where(100 * F.col("common") >= PERCENT * (F.size("words_a") + F.size("words_b") - F.col("common")))
+    similar = 100 * F.col("common") >= PERCENT * (F.size("words_a") + F.size("words_b") - F.col("common"))
+    return both.where(similar).select("b.*").distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,27 +96,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    parity = [F.expr(f"aggregate(words, 0L, (mask, w) -> mask ^ if((w & 64) = {half}, shiftleft(1L, cast(w & 63 as int)), 0L))") for half in (0, 64)]
+    # One bit for each word, by its last six bits; the seventh tells whose words are in the first mask.
+    whole = F.expr("aggregate(words, 0L, (mask, w) -> mask ^ shiftleft(1L, cast(w & 63 as int)))")
+    half = F.expr("aggregate(words, 0L, (mask, w) -> mask ^ shiftleft((w >> 6) & 1L, cast(w & 63 as int)))")
     sets = lines.select(*_PLACE, coded(F.col("said")).alias("words")).select(
         F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
-        F.struct(*_PLACE, size.alias("n"), parity[0].alias("mask"), parity[1].alias("mask2"), prefix.alias("prefix")).alias("first"))
-    classes = stored(sets.groupBy("key", "key2").agg(F.min("first").alias("first")).select("first.*"), "lines")
-
-    heads = classes.select(*_PLACE, "n", "mask", "mask2", F.posexplode("prefix").alias("at", "word"))
-    a, b = heads.alias("a"), heads.alias("b")
-    both = F.col("a.n") + F.col("b.n")  # common words needed: PERCENT / (100 + PERCENT) of both sizes
-    ahead = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    # At most the number of words that only one of the lines has.
-    apart = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask"))) + F.bit_count(F.col("a.mask2").bitwiseXOR(F.col("b.mask2")))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word"))
-                   & ((100 + PERCENT) * apart <= (100 - PERCENT) * both)
-                   & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & ((100 + PERCENT) * ahead >= PERCENT * both)
-                   & (F.struct("a.n", "a.doc_id", "a.line") < F.struct("b.n", "b.doc_id", "b.line")))
-    pairs = stored(pairs.select(F.struct("a.doc_id", "a.line").alias("a"), F.struct("b.doc_id", "b.line").alias("b")).distinct(), "line-pairs")
-
-    places = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
-    words = likely_among(lines, places, _PLACE).select(*_PLACE, coded(F.col("said")).alias("words")).join(places, _PLACE)
-    later = _similar(pairs, stored(words, "line-words")).select(F.greatest("a", "b").alias("place")).distinct().select("place.*")
+        F.struct(*_PLACE, size.alias("n"), half.alias("mask"), whole.alias("mask2"), prefix.alias("prefix")).alias("first"))
+    classes = stored(sets.groupBy("key", "key2").agg(F.min("first").alias("first")).select("first.*"), "lines").withColumn(
+        "mask2", F.col("mask2").bitwiseXOR(F.col("mask")))
+
+    hashes = [F.transform("prefix", lambda w, seed=seed: F.xxhash64(w, F.lit(seed))) for seed in (1, 2)]
+    keys = F.array_distinct(F.array(*(end(h) for h in hashes for end in (F.array_min, F.array_max))))
+    led = classes.select(F.struct(*_PLACE, "n", "mask", "mask2").alias("b"), F.explode(keys).alias("key"))
+    leaders = led.groupBy("key").agg(F.min("b").alias("a"))
+    settled = stored(_matched(led.join(leaders, "key").where(_may_match()), lines, coded), "line-matches")
+
+    heads = lambda some: some.select(*_PLACE, "n", "mask", "mask2", F.posexplode("prefix").alias("at", "word"))
+    ahead = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # common words from here on, at most
+    rest = heads(classes).alias("a").join(
+        heads(classes.join(settled, _PLACE, "left_anti")).alias("b"), (F.col("a.word") == F.col("b.word")) & _may_match()
+        & ((100 + PERCENT) * ahead >= PERCENT * (F.col("a.n") + F.col("b.n"))))
+    later = settled.unionAll(_matched(rest, lines, coded))
     return lines.select(*_PLACE).join(classes.select(*_PLACE).join(later, _PLACE, "left_anti"), _PLACE, "left_anti")
 
 
