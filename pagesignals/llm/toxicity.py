@@ -12,17 +12,13 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesignals.llm import bytewords
-
 #: Known insults (I), threats (V), targets (T), negation (N) and reported speech (R).
 INSULTS = "idiot moron stupid scum loser pathetic worthless trash clown disgusting imbecile vermin filth retard bastard".split()
 SYMBOLS = {
@@ -104,16 +100,6 @@ class _Grammar:
         self.symbols = {w: s for s, words in SYMBOLS.items() for w in words}
         self.lengths = sorted({len(s) for s in self.stems}, reverse=True)
         self.word = functools.lru_cache(100_000)(self._word)
-        starts = defaultdict(list)
-        for text in [*self.stems, *SYMBOLS["V"]]:
-            starts[len(text.encode())].append(text)
-        hasher, self.starts = bytewords.ByteHasher(), {}
-        for size, texts in starts.items():
-            data = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
-            at = np.arange(len(texts)) * size
-            seen = np.zeros(1 << 20, dtype=bool)
-            seen[hasher(data, at, at + size) >> np.uint64(44)] = True
-            self.starts[size] = seen
 
     def _word(self, word: str) -> tuple[str, float, str]:
         """Symbol, weight and word beginning."""
@@ -124,14 +110,6 @@ class _Grammar:
         symbol = self.symbols.get(word, "x")
         return symbol, THREAT_WEIGHT if symbol == "V" else 0.0, ""
 
-    def likely(self, words: bytewords.Words, hasher: bytewords.ByteHasher) -> np.ndarray:
-        """Rows with a word that may begin an insult or threat."""
-        hit = np.zeros(len(words.start), dtype=bool)
-        for size, seen in self.starts.items():
-            long = np.flatnonzero(words.end - words.start >= size)
-            hit[long] |= seen[hasher(words.data, words.start[long], words.start[long] + size) >> np.uint64(44)]
-        return np.unique(np.searchsorted(words.first, np.flatnonzero(hit), side="right") - 1)
-
     def clause(self, read: list[tuple[str, float, str]]) -> float:
         symbols, total = "".join(s for s, _, _ in read), 0.0
         for k, (symbol, weight, _) in enumerate(read):
@@ -155,18 +133,15 @@ class _Grammar:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """The input rows as column ``row``, with a score from 0 to 1.
 
-    Whole texts are read; null and empty ones get the score of a text without matches.
+    All texts are read in whole; null and empty ones get the score of a text without matches.
     """
     sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # CANDIDATES entries at most
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grammar, hasher = _Grammar(sent.value), bytewords.ByteHasher()
+        grammar = _Grammar(sent.value)
         for batch in batches:
-            texts, scores = batch.column(1), np.full(len(batch), 1 / (1 + math.exp(-BIAS)))
-            for row, _, words in bytewords.blocks(texts, bytewords.ALPHANUMERIC):
-                for k in grammar.likely(words, hasher):
-                    scores[row + k] = grammar.score(texts[int(row + k)].as_py())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["row", "score"])
+            scores = [grammar.score(text.as_py() or "") for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["row", "score"])
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[text_col].alias("_text"))
     return rows.mapInArrow(scored, f"row {docs.schema.simpleString()}, score double")

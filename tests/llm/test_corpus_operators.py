@@ -73,6 +73,13 @@ def test_toxic_clauses(spark):
     assert scores[1] > 0.5 > scores[2] and scores[5] > 0.5 > scores[6] and scores[3] == scores[4] < 0.5
 
 
+def test_toxic_words_after_any_punctuation_and_in_capitals(spark):
+    # Insults and a threat made up for the test.
+    asked = rows(spark, enumerate(["¡Idiota!", "“Idiot”", "—idiot", "ICH WERDE DICH TÖTEN", "¡Hola!"]))
+    scores = {r.row.doc_id: r.score for r in toxicity.score_toxicity(asked, {}).collect()}
+    assert min(scores[k] for k in range(4)) > 0.5 > scores[4]
+
+
 def test_licence_places(spark):
     docs = rows(spark, [(1, "See: CC-BY 4.0; all rights reserved. All Rights Reserved"), (2, "licensed under the GNU General Public License, version 3"), (3, None), (4, "--")])
     found = {r.row.doc_id: r for r in licenses.phrase_report(licenses.scan_licenses(docs)).collect()}
