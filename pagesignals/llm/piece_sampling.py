@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from pagesignals.llm import bytewords, chunks
 
-LONGEST = 16  # bytes of the longest piece that is drawn
 #: Pieces are weighted by rank ** -SHARPNESS; a higher value draws fewer, more usual pieces.
 SHARPNESS = 1.5
 _FALLBACK = -40.0  # log weight of a fallback byte
@@ -44,8 +43,7 @@ class Pieces:
                 self.fallback[int(piece[3:5], 16)] = k
             elif not (read.is_control(k) or read.is_unknown(k) or read.is_unused(k)):
                 self.bytes[k] = piece.encode().replace(_SPACE, b" ")
-                if len(self.bytes[k]) <= LONGEST:
-                    by_size.setdefault(len(self.bytes[k]), []).append(k)
+                by_size.setdefault(len(self.bytes[k]), []).append(k)
         self.hasher, self.tables = bytewords.ByteHasher(), {}
         for size, ids in by_size.items():
             data = np.frombuffer(b"".join(self.bytes[k] for k in ids), dtype=np.uint8)
@@ -64,8 +62,11 @@ class Pieces:
         return chunks.gathered(self.flat, (np.cumsum(self.sizes) - self.sizes)[ids], self.sizes[ids])
 
     def lattice(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte and length: the piece that ends there, and the probability of it or a shorter one."""
-        ids = np.full((len(data), LONGEST), -1, dtype=np.int32)
+        """For each byte and length: the piece that ends there, and the probability of it or a shorter one.
+
+        Lengths reach to that of the longest piece that the data holds.
+        """
+        held = {}
         room = np.arange(len(data)) - np.repeat(start, end - start) + 1  # bytes of the chunk up to here
         for size, (hashes, names, seen) in self.tables.items():
             last = np.flatnonzero(room >= size)
@@ -73,8 +74,13 @@ class Pieces:
             likely = np.flatnonzero(seen[found >> np.uint64(44)])
             place = np.minimum(np.searchsorted(hashes, found[likely]), len(hashes) - 1)
             hit = hashes[place] == found[likely]
-            ids[last[likely[hit]], size - 1] = names[place[hit]]
-        weights = np.where(ids >= 0, self.weights[ids], -np.inf).astype(np.float32)
+            if hit.any():
+                held[size] = last[likely[hit]], names[place[hit]]
+        longest = max(held, default=1)
+        ids = np.full((len(data), longest), -1, dtype=np.int32)
+        weights = np.full((len(data), longest), -np.inf, dtype=np.float32)
+        for size, (last, names) in held.items():
+            ids[last, size - 1], weights[last, size - 1] = names, self.weights[names]
         alone = ids[:, 0] < 0
         ids[alone, 0], weights[alone, 0] = self.fallback[data[alone]], _FALLBACK
 
@@ -83,7 +89,7 @@ class Pieces:
         total = np.zeros(len(data))
         for p in range(int(lengths[0]) if len(lengths) else 0):
             at = starts[: np.searchsorted(-lengths, -p, side="left")] + p
-            reach = min(LONGEST, p + 1)
+            reach = min(longest, p + 1)
             before = np.stack([total[at - n] if n <= p else np.zeros(len(at)) for n in range(1, reach + 1)], axis=1)
             ways = before + weights[at, :reach]
             top = ways.max(axis=1)

@@ -139,3 +139,15 @@ def test_sampled_pieces(spark):
     one, two = ({r.doc_id: r for r in piece_sampling.sample_pieces(docs, model).collect()} for _ in range(2))
     assert one == two and all(r.lossless for r in one.values()) and one[2].n_pieces == one[3].n_pieces == 0
     assert piece_sampling.sample_pieces(docs, model, seed=1).where("doc_id = 4").first().pieces != one[4].pieces
+
+
+def test_longest_pieces_are_drawn(spark):
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    read = sentencepiece.SentencePieceProcessor(model_file=model)
+    long = [p for p in map(read.id_to_piece, range(read.get_piece_size())) if len(p.replace("▁", " ").encode()) > 16]
+    docs = rows(spark, [(k, p.replace("▁", " ").strip(" ")) for k, p in enumerate(long * 20)])
+    found = piece_sampling.sample_pieces(docs, model).collect()
+    assert long and all(r.lossless for r in found)
+    assert {read.piece_to_id(p) for p in long if p.startswith("▁")} <= {k for r in found for k in r.pieces}
