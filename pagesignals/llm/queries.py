@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesignals.llm import decontamination, exact_dedup, licenses, line_dedup, near_dedup, piece_sampling, token_files, toxicity, url_filter
+from pagesignals.llm import (collocations, decontamination, exact_dedup, licenses, line_dedup, near_dedup, piece_sampling,
+                             token_counts, token_files, toxicity, url_filter, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,22 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its text without lines that an earlier line resembles."""
     return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its size and number of tokens, and whether it is longer than a context of 512."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer).select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every usable embedding, its 32 strongest components, uncorrelated and of variance 1."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    return found.select("row.vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("k")].alias("explained"), "identity_error")
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every language, the 2000 phrases whose words attract each other most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
