@@ -1,213 +1,98 @@
-"""Path-dependent TreeSHAP attributions for MLlib tree ensembles.
-
-A saved forest or boosted model stores its trees as Parquet rows of
-``(treeID, nodeData)``; they are read with Spark, gathered on the driver (a
-model's size, checked against ``MAX_MODEL_NODES``, never the data's) and
-shipped to a ``mapInPandas`` pass that explains Arrow batches of pages.
-
-The algorithm is the polynomial-time path-dependent TreeSHAP of Lundberg,
-Erion and Lee (2018, arXiv:1802.03888, Algorithm 2): for each tree it walks
-the paths once, tracking for every unique feature on the path the share of
-training cover that flows through when the feature is unknown (``z``) and
-whether ``x`` follows the path (``o``). Values are averaged over a forest's
-trees, so they add up to its probability minus the expected value; for
-boosted trees they add up to the log-odds ``2 * margin``.
+"""Shapley values of tree ensembles, for a whole batch of pages at once.
+
+An ensemble's output is a sum over leaves, each with one condition per feature on its
+path: an interval and the share of the training weight that goes the leaf's way where the
+feature is unknown. With ``o`` telling whether a page meets a condition and ``z`` for that share,
+feature i gets from a leaf of value v
+
+    v (o_i - z_i) * integral over t from 0 to 1 of prod over j != i of ((1 - t) z_j + t o_j)
+
+since the integral weighs the sets of known features as Shapley values do. The product is a
+polynomial, which Gauss-Legendre points integrate exactly. The attributions of a page add up to the
+model's output minus its expected value: a probability for forests, log-odds for boosted trees.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesignals.sources.storage import list_dir, path_exists
-
-MAX_MODEL_NODES = 2_000_000
-
-
-# ---------------------------------------------------------------- the algorithm
-
-
-def _extend(d, z, o, w, pz, po, pi):
-    l = len(d)
-    d = d + [pi]
-    z = z + [pz]
-    o = o + [po]
-    w = w + [1.0 if l == 0 else 0.0]
-    for i in range(l - 1, -1, -1):
-        w[i + 1] += po * w[i] * (i + 1) / (l + 1)
-        w[i] = pz * w[i] * (l - i) / (l + 1)
-    return d, z, o, w
-
-
-def _unwind(d, z, o, w, i):
-    l = len(d)
-    n = w[l - 1]
-    zi, oi = z[i], o[i]
-    w = w[: l - 1]
-    for j in range(l - 2, -1, -1):
-        if oi != 0:
-            t = w[j]
-            w[j] = n * l / ((j + 1) * oi)
-            n = t - w[j] * zi * (l - (j + 1)) / l
-        else:
-            w[j] = (w[j] * l) / (zi * (l - (j + 1)))
-    d = d[:i] + d[i + 1:]
-    z = z[:i] + z[i + 1:]
-    o = o[:i] + o[i + 1:]
-    return d, z, o, w
-
-
-def tree_shap(x: np.ndarray, tree: dict, phi: np.ndarray) -> None:
-    """Adds the attributions of one tree for row ``x`` to ``phi``.
-
-    ``tree`` holds arrays ``left``, ``right`` (-1 at leaves), ``feature``,
-    ``threshold`` (left when ``x <= threshold``), ``value`` and ``cover``;
-    node 0 is the root.
-    """
-    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
-    val, cov = tree["value"], tree["cover"]
-
-    def recurse(j, d, z, o, w, pz, po, pi):
-        d, z, o, w = _extend(d, z, o, w, pz, po, pi)
-        if left[j] < 0:
-            for i in range(1, len(d)):
-                ud, uz, uo, uw = _unwind(d, z, o, w, i)
-                phi[d[i]] += sum(uw) * (o[i] - z[i]) * val[j]
-            return
-        f = feat[j]
-        hot, cold = (left[j], right[j]) if x[f] <= thr[j] else (right[j], left[j])
-        iz = io = 1.0
-        k = next((q for q in range(1, len(d)) if d[q] == f), None)
-        if k is not None:
-            iz, io = z[k], o[k]
-            d, z, o, w = _unwind(d, z, o, w, k)
-        rj = cov[j]
-        recurse(hot, d, z, o, w, iz * cov[hot] / rj, io, f)
-        recurse(cold, d, z, o, w, iz * cov[cold] / rj, 0.0, f)
-
-    recurse(0, [], [], [], [], 1.0, 1.0, -1)
-
-
-def expected_value(tree: dict) -> float:
-    """Cover-weighted mean of the leaf values."""
-    left, right, val, cov = tree["left"], tree["right"], tree["value"], tree["cover"]
-
-    def walk(j):
-        if left[j] < 0:
-            return val[j]
-        return (cov[left[j]] * walk(left[j]) + cov[right[j]] * walk(right[j])) / cov[j]
-
-    return float(walk(0))
-
-
-def conditional_value(x: np.ndarray, tree: dict, known: set) -> float:
-    """``E[f(x) | x_S]`` under the tree's own cover: follow ``x`` on known features, average otherwise."""
-    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
-    val, cov = tree["value"], tree["cover"]
-
-    def walk(j):
-        if left[j] < 0:
-            return val[j]
-        if feat[j] in known:
-            return walk(left[j] if x[feat[j]] <= thr[j] else right[j])
-        return (cov[left[j]] * walk(left[j]) + cov[right[j]] * walk(right[j])) / cov[j]
-
-    return float(walk(0))
-
-
-# ---------------------------------------------------------------- reading MLlib models
-
-
-def _stage_dir(spark: SparkSession, model_path: str) -> str:
-    stages = sorted(list_dir(spark, f"{model_path.rstrip('/')}/stages"))
-    tree_stages = [s for s in stages if "Forest" in s or "GBT" in s or "Tree" in s]
-    if not tree_stages:
-        raise ValueError(f"no tree ensemble stage under {model_path}")
-    return tree_stages[-1]
-
-
-def read_ensemble(spark: SparkSession, model_path: str) -> dict:
-    """Trees of the last ensemble stage of a saved pipeline, as numpy arrays, plus how to combine them."""
-    stage = _stage_dir(spark, model_path)
-    boosted = "GBT" in stage.rstrip("/").rsplit("/", 1)[-1]
-    data = spark.read.parquet(f"{stage}/data")
-    n_nodes = data.count()
-    if n_nodes > MAX_MODEL_NODES:
-        raise ValueError(f"model has {n_nodes} nodes, more than {MAX_MODEL_NODES} to ship to executors")
-    rows = data.select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr"),
-    ).toPandas()
-    weights = {}
-    meta_dir = f"{stage}/treesMetadata"
-    if path_exists(spark, meta_dir):
-        meta = spark.read.parquet(meta_dir)
-        cols = meta.columns
-        tid_col, w_col = ("treeID", "weights") if "treeID" in cols else (cols[0], cols[-1])
-        for r in meta.select(tid_col, w_col).collect():
-            weights[int(r[0])] = float(r[1])
-    trees = []
-    for tid, g in rows.groupby("treeID"):
-        g = g.sort_values("id")
-        ids = g["id"].to_numpy()
-        pos = {int(v): i for i, v in enumerate(ids)}
-        left = np.array([pos.get(int(c), -1) if c >= 0 else -1 for c in g["leftChild"]])
-        right = np.array([pos.get(int(c), -1) if c >= 0 else -1 for c in g["rightChild"]])
-        stats = g["impurityStats"].to_list()
-        if boosted:
-            value = g["prediction"].to_numpy(dtype=float)
-            cover = np.array([float(s[0]) for s in stats])
-        else:
-            cover = np.array([float(sum(s)) for s in stats])
-            value = np.array([float(s[1]) / float(sum(s)) if len(s) > 1 and sum(s) > 0 else 0.0 for s in stats])
-        trees.append({
-            "left": left, "right": right,
-            "feature": g["featureIndex"].fillna(-1).to_numpy(dtype=int),
-            "threshold": g["thr"].fillna(0.0).to_numpy(dtype=float),
-            "value": value, "cover": cover, "weight": weights.get(int(tid), 1.0),
-        })
-    return {"trees": trees, "boosted": boosted}
-
-
-def ensemble_shap(x: np.ndarray, ensemble: dict) -> tuple[np.ndarray, float]:
-    """(attributions, expected value) of one row on the ensemble's output scale."""
-    phi = np.zeros(len(x))
-    base = 0.0
-    trees = ensemble["trees"]
-    for t in trees:
-        p = np.zeros(len(x))
-        tree_shap(x, t, p)
-        phi += t["weight"] * p
-        base += t["weight"] * expected_value(t)
-    if ensemble["boosted"]:
-        return 2.0 * phi, 2.0 * base
-    return phi / len(trees), base / len(trees)
-
-
-def attributions(rows: DataFrame, key: str, features: list[str], ensemble: dict) -> DataFrame:
-    """Long ``(key, feature, phi)`` attributions for every row, computed on executors."""
-    names = list(features)
-
-    def explain(batches):
-        for pdf in batches:
-            out_keys, out_feat, out_phi = [], [], []
-            x_all = pdf[names].fillna(0.0).to_numpy(dtype=float)
-            for k, x in zip(pdf[key].to_numpy(), x_all):
-                phi, _ = ensemble_shap(x, ensemble)
-                out_keys.extend([k] * len(names))
-                out_feat.extend(names)
-                out_phi.extend(phi.tolist())
-            yield pd.DataFrame({key: out_keys, "feature": out_feat, "phi": out_phi})
-
-    key_type = dict(rows.dtypes)[key]
-    src = rows.select(key, *[F.col(f).cast("double").alias(f) for f in names])
-    return src.mapInPandas(explain, schema=f"{key} {key_type}, feature string, phi double")
+from pagesignals.operators.trees import Trees
+
+#: Trees whose leaves are laid out together, and entries per step (pages x leaves x features).
+TREES, STEP = 32, 1 << 20
+
+
+class Leaves(NamedTuple):
+    """Conditions ``low < x <= high`` and shares for each leaf and feature, and the leaves' values."""
+
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+
+def leaves(model: Trees, roots: np.ndarray, n_features: int) -> Leaves:
+    at, found = roots, []
+    low, high = np.full((len(at), n_features), -np.inf), np.full((len(at), n_features), np.inf)
+    share = np.ones((len(at), n_features))
+    while len(at):
+        end = model.left[at] == at
+        found.append(Leaves(low[end], high[end], share[end], model.value[at[end]]))
+        at, low, high, share = at[~end], low[~end], high[~end], share[~end]
+        row, feature, threshold, children = np.arange(len(at)), model.feature[at], model.threshold[at], []
+        for side in (model.left, model.right):
+            child = [side[at], low.copy(), high.copy(), share.copy()]
+            child[3][row, feature] *= model.cover[side[at]] / model.cover[at]
+            if side is model.left:
+                child[2][row, feature] = np.minimum(high[row, feature], threshold)
+            else:
+                child[1][row, feature] = np.maximum(low[row, feature], threshold)
+            children.append(child)
+        at, low, high, share = (np.concatenate(c) for c in zip(*children, strict=True))
+    return Leaves(*(np.concatenate(c) for c in zip(*found, strict=True)))
+
+
+def shapley(model: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """(attributions of each row and feature, expected value) on the scale of ``model.output``."""
+    phi, expected = np.zeros(x.shape), 0.0
+    for k in range(0, len(model.root), TREES):
+        paths = leaves(model, model.root[k : k + TREES], x.shape[1])
+        expected += (paths.value * paths.share.prod(axis=1)).sum()
+        used = int((paths.share < 1).sum(axis=1).max())
+        points, weights = np.polynomial.legendre.leggauss(max(1, (used + 1) // 2))
+        size = max(1, STEP // paths.low.size)
+        for row in range(0, len(x), size):
+            some = x[row : row + size, None]
+            met = ((some > paths.low) & (some <= paths.high)).astype(float)
+            away = met - paths.share
+            for t, weight in zip((points + 1) / 2, weights / 2, strict=True):
+                factor = paths.share + t * away
+                whole = factor.prod(axis=2) * (weight * paths.value)
+                phi[row : row + size] += np.einsum("rl,rlf->rf", whole, away / factor)
+    scale = 1 if model.boosted else len(model.root)
+    return phi / scale, expected / scale
+
+
+def attributions(rows: DataFrame, key: str, features: list[str], model: Trees) -> DataFrame:
+    """Long ``(key, feature, phi)`` attributions for every row; gaps in features count as 0."""
+    sent = rows.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = Trees(*sent.value)
+        for batch in batches:
+            phi, _ = shapley(model, batch[features].fillna(0.0).to_numpy(float))
+            yield pd.DataFrame({key: np.repeat(batch[key].to_numpy(), len(features)), "feature": features * len(batch), "phi": phi.ravel()})
+
+    source = rows.select(key, *[F.col(f).cast("double").alias(f) for f in features])
+    return source.mapInPandas(explain, f"{key} {dict(rows.dtypes)[key]}, feature string, phi double")
 
 
 def top_attributions(phi: DataFrame, key: str, k: int = 5) -> DataFrame:

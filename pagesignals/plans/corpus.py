@@ -187,6 +187,16 @@ class Corpus:
         cols = ["fetch_id"] + pg.IDENTIFIERS + pg.NUMERIC_FEATURES + [pg.LABEL]
         return self._keep(labelled.select(*cols))
 
+    @cached_property
+    def model_rows(self) -> DataFrame:
+        """Labelled rows for models: ``label``, ``is_test`` and, for training rows, one of five folds."""
+        from pagesignals.operators import sampling as sm
+
+        rows = self.labelled.withColumn("label", F.col(pg.LABEL).cast("double"))
+        split = sm.stratified_split(rows, "fetch_id", pg.LABEL, 0.2, 42)
+        folds = sm.stratified_folds(split.filter(~F.col("is_test")), "fetch_id", pg.LABEL, 5, 42)
+        return self._keep(materialize(folds.unionByName(split.filter("is_test"), allowMissingColumns=True)))
+
     # ---------------------------------------------------------------- text model
 
     @cached_property

@@ -1,21 +1,28 @@
 """Model training, explanation and persistence jobs, each ``(spark, data_dir) -> DataFrame``.
 
-The ``train_`` jobs search 30 candidates (boosting: 40) over five folds. With
-100 to 599 trees or rounds a candidate, that is work for a cluster, so jobs that
-only need some fitted tree model fit one with the parameters in ``PLAIN_FOREST``
-and ``PLAIN_BOOSTING`` when no searched one is stored for the present input.
+Four models are tuned on the training rows and judged on the hold-out rows. The ``train_``
+jobs fit anew; the others use the model stored for the present input and fit it
+when there is none. Every draw is seeded, so both ways lead to the same model.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesignals.operators import evaluation as ev
+from pagesignals.operators import explain as ex
 from pagesignals.operators import models as md
 from pagesignals.operators import pages as pg
+from pagesignals.operators import recommend as rc
 from pagesignals.operators import sampling as sm
+from pagesignals.operators import trees as tr
+from pagesignals.operators import tuning as tn
+from pagesignals.plans.advice import featurized_requests
 from pagesignals.plans.corpus import corpus
 from pagesignals.plans.features import labelled
 from pagesignals.session import dataset_output
@@ -24,158 +31,166 @@ from pagesignals.sources import storage
 LABEL = pg.LABEL
 FEATURES = pg.NUMERIC_FEATURES
 
-FOLDS = 5
-PLAIN_FOREST = {"numTrees": 100, "maxDepth": 8, "minInstancesPerNode": 2, "featureSubsetStrategy": "sqrt", "weightCol": "w_balanced"}
-PLAIN_BOOSTING = {"maxIter": 20, "maxDepth": 4, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "stepSize": 0.1}
+MODELS = ["logreg", "random_forest", "boosted_trees", "mlp"]
 METRIC_COLUMNS = ["model", "precision", "recall", "f1", "roc_auc", "pr_auc", "n_test", "n_pos_test"]
+#: For each tuned model its candidates and the function that fits one on several folds.
+SEARCHES = {
+    "logreg": (tn.logistic_candidates(30, 42), tn.logistic),
+    "random_forest": (tn.forest_candidates(30, 42), tr.forest),
+    "boosted_trees": (tn.boosting_candidates(40, 42), tr.boosting),
+}
 
 
-def prepared(spark: SparkSession, data_dir: str, folds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """(training rows with ``fold`` and weight columns, test rows), label as ``label``."""
-    t = labelled(spark, data_dir).withColumn("label", F.col(LABEL).cast("double"))
-    split = sm.stratified_split(t, "fetch_id", LABEL, 0.2, 42)
-    train = sm.stratified_folds(split.filter(~F.col("is_test")), "fetch_id", LABEL, folds, 42)
-    test = split.filter(F.col("is_test"))
-    return md.with_weights(train, LABEL), md.with_weights(test, LABEL)
+def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(training rows with their ``fold``, test rows), label as ``label``."""
+    rows = corpus(spark, data_dir).model_rows
+    return rows.filter(~F.col("is_test")), rows.filter("is_test").drop("fold")
 
 
 def _version_file(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_output(spark, data_dir, f"model_versions/{name}.txt")
 
 
-def _save(spark: SparkSession, data_dir: str, name: str, model: PipelineModel) -> None:
-    """Store the model and, after it, the version of the input that it was fitted on."""
-    mark = _version_file(spark, data_dir, name)
+def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return dataset_output(spark, data_dir, f"models/{name}")
+
+
+def _tune(spark: SparkSession, data_dir: str, name: str) -> tuple[tn.Sample, list[dict], list[float]]:
+    rows = tn.sample(prepared(spark, data_dir)[0], "fetch_id", FEATURES)
+    candidates, fit = SEARCHES[name]
+    return rows, candidates, tn.search(spark, rows, fit, candidates)
+
+
+def _fit(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Tune, fit and store a model, and after it the version of the input that it was fitted on."""
+    mark, path = _version_file(spark, data_dir, name), _model_path(spark, data_dir, name)
     storage.write_text_file(spark, mark, "")
-    model.write().overwrite().save(dataset_output(spark, data_dir, f"models/{name}"))
+    if name == "mlp":
+        train, _ = prepared(spark, data_dir)
+        val = sm.stratified_split(train.drop("fold", "is_test"), "fetch_id", LABEL, 0.15, 7).withColumnRenamed("is_test", "is_val")
+        over = sm.random_oversample(val.filter(~F.col("is_val")), "fetch_id", LABEL, 42).drop("draw")
+        md.train_mlp(over.unionByName(val.filter("is_val")), FEATURES)[0].write().overwrite().save(path)
+    else:
+        rows, candidates, scores = _tune(spark, data_dir, name)
+        best = candidates[int(np.argmax(scores))]
+        if name == "logreg":
+            md.train_logreg(prepared(spark, data_dir)[0], FEATURES, **best).write().overwrite().save(path)
+        else:
+            tn.save_trees(spark, rows, SEARCHES[name][1], best, FEATURES, path)
     storage.write_text_file(spark, mark, corpus(spark, data_dir).version)
 
 
-def _finish(spark: SparkSession, data_dir: str, name: str, model: PipelineModel, test: DataFrame) -> DataFrame:
-    _save(spark, data_dir, name, model)
-    scores = md.positive_probability(model, test, "fetch_id").withColumn("model", F.lit(name))
-    metrics = ev.evaluate(scores)
-    storage.save_metrics(spark, metrics, dataset_output(spark, data_dir, "model_metrics"))
-    return metrics.select(*METRIC_COLUMNS)
+def _ensure(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of the model stored for the present input, fitted first when there is none."""
+    if storage.read_text_file(spark, _version_file(spark, data_dir, name)) != corpus(spark, data_dir).version:
+        _fit(spark, data_dir, name)
+    return _model_path(spark, data_dir, name)
 
 
-def _search(spark, data_dir, kind: str):
-    train, test = prepared(spark, data_dir, FOLDS)
-    if kind == "logreg":
-        n_train = train.count()
-        cands = md.logreg_candidates(30, 42)
-        model, scores, best = md.random_search(md.new_logreg(), cands, md.logreg_translate(n_train), train,
-                                               FEATURES, True, FOLDS)
-    elif kind == "random_forest":
-        cands = md.forest_candidates(30, 42)
-        model, scores, best = md.random_search(md.new_forest(), cands, md.forest_translate, train, FEATURES,
-                                               False, FOLDS)
+def _test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``(fetch_id, label, score, model)`` of the hold-out rows under the stored model."""
+    path, (_, test) = _ensure(spark, data_dir, name), prepared(spark, data_dir)
+    if name in ("logreg", "mlp"):
+        found = md.positive_probability(PipelineModel.load(path), test, "fetch_id")
     else:
-        cands = md.boosting_candidates(40, 42)
-        model, scores, best = md.random_search(md.new_boosting(), cands, md.boosting_translate, train,
-                                               FEATURES, False, FOLDS)
-    return model, test, cands, scores, best
+        found = tn.tree_probability(*tn.load_trees(spark, path), test, "fetch_id")
+    return found.withColumn("model", F.lit(name))
+
+
+def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    _fit(spark, data_dir, name)
+    metrics = ev.evaluate(_test_scores(spark, data_dir, name))
+    storage.save_metrics(spark, metrics, dataset_output(spark, data_dir, "model_metrics"))
+    return metrics.select(*METRIC_COLUMNS)
 
 
 def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, test, *_ = _search(spark, data_dir, "logreg")
-    return _finish(spark, data_dir, "logreg", model, test)
+    """Hold-out metrics of a logistic regression, the best of 30 candidates over five folds."""
+    return _train(spark, data_dir, "logreg")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, test, *_ = _search(spark, data_dir, "random_forest")
-    return _finish(spark, data_dir, "random_forest", model, test)
+    """Hold-out metrics of a random forest, the best of 30 candidates over five folds."""
+    return _train(spark, data_dir, "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, test, *_ = _search(spark, data_dir, "boosted_trees")
-    return _finish(spark, data_dir, "boosted_trees", model, test)
+    """Hold-out metrics of boosted trees, the best of 40 candidates over five folds."""
+    return _train(spark, data_dir, "boosted_trees")
+
+
+def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of a neural classifier fitted on oversampled rows; a validation split chooses the epoch."""
+    return _train(spark, data_dir, "mlp")
 
 
 def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of the linear-model search with its mean positive-class F1."""
-    _, _, cands, scores, best = _search(spark, data_dir, "logreg")
-    rows = [(i, str(c["C"]), c["penalty"], c["weights"], float(s), i == best)
-            for i, (c, s) in enumerate(zip(cands, scores))]
-    return spark.createDataFrame(rows, "candidate int, C string, penalty string, weights string, "
-                                       "mean_f1 double, is_best boolean")
+    _, candidates, scores = _tune(spark, data_dir, "logreg")
+    best = int(np.argmax(scores))
+    rows = [(i, c["c"], c["penalty"], c["weights"], s, i == best) for i, (c, s) in enumerate(zip(candidates, scores, strict=True))]
+    return spark.createDataFrame(rows, "candidate int, C double, penalty string, weights string, mean_f1 double, is_best boolean")
 
 
-def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neural classifier on oversampled standardised rows; epochs chosen on a validation split."""
-    train, test = prepared(spark, data_dir)
-    val = sm.stratified_split(train.drop("fold"), "fetch_id", LABEL, 0.15, 7).withColumnRenamed("is_test", "is_val")
-    fit = val.filter(~F.col("is_val"))
-    over = sm.random_oversample(fit, "fetch_id", LABEL, 42).drop("draw")
-    rows = over.unionByName(val.filter(F.col("is_val")))
-    model, epochs = md.train_mlp(rows, FEATURES)
-    out = _finish(spark, data_dir, "mlp", model, test)
-    return out.withColumn("epochs", F.lit(epochs))
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every hold-out page under each of the four trained models."""
+    return _all_scores(spark, data_dir).select("fetch_id", "model", F.col("score").alias("probability"))
 
 
-def _is_current(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return storage.read_text_file(spark, _version_file(spark, data_dir, name)) == corpus(spark, data_dir).version
+def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [_test_scores(spark, data_dir, name) for name in MODELS])
 
 
-def _trained(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
-    """The model stored for the present input, fitted first when there is none."""
-    if not _is_current(spark, data_dir, name):
-        if name == "logreg":
-            train_logreg(spark, data_dir)
-        else:
-            plain = {"random_forest": md.new_forest().setParams(**PLAIN_FOREST),
-                     "boosted_trees": md.new_boosting().setParams(**PLAIN_BOOSTING)}[name]
-            train, _ = prepared(spark, data_dir)
-            _save(spark, data_dir, name, md.pipeline_for(plain, train, FEATURES, False).fit(train))
-    return PipelineModel.load(dataset_output(spark, data_dir, f"models/{name}"))
+def fitted_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and precision-recall points of the trained models on the hold-out pages."""
+    return ev.both_curves(_all_scores(spark, data_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 15 features of the fitted forest and linear model."""
-    rows = []
-    for name in ["random_forest", "logreg"]:
-        for rank, (f, v) in enumerate(md.feature_importance(_trained(spark, data_dir, name)), 1):
-            rows.append((name, rank, f, v))
+def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """The ``top`` features of the fitted forest (by importance) and linear model (by size of the signed coefficient)."""
+    forest, names = tn.load_trees(spark, _ensure(spark, data_dir, "random_forest"))
+    linear = md.coefficients(PipelineModel.load(_ensure(spark, data_dir, "logreg")))
+    found = {"random_forest": dict(zip(names, forest.importance(len(names)).tolist(), strict=True)), "logreg": linear}
+    rows = [(model, rank, f, v) for model, values in found.items()
+            for rank, (f, v) in enumerate(sorted(values.items(), key=lambda i: (-abs(i[1]), i[0]))[:top], 1)]
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
 
 def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature order of every model stored for the present input, read back; a forest is fitted and saved if need be."""
-    _trained(spark, data_dir, "random_forest")
+    _ensure(spark, data_dir, "random_forest")
     rows = []
-    for name in ["logreg", "random_forest", "boosted_trees", "mlp"]:
-        if _is_current(spark, data_dir, name):
-            m = PipelineModel.load(dataset_output(spark, data_dir, f"models/{name}"))
-            rows += [(name, i, f) for i, f in enumerate(md.feature_order(m))]
+    for name in MODELS:
+        if storage.read_text_file(spark, _version_file(spark, data_dir, name)) == corpus(spark, data_dir).version:
+            path = _model_path(spark, data_dir, name)
+            order = md.feature_order(PipelineModel.load(path)) if name in ("logreg", "mlp") else tn.load_trees(spark, path)[1]
+            rows += [(name, i, f) for i, f in enumerate(order)]
     return spark.createDataFrame(rows, "model string, position int, feature string")
 
 
-def _explained(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    from pagesignals.operators import explain as ex
-
-    _trained(spark, data_dir, "boosted_trees")
-    model_path = dataset_output(spark, data_dir, "models/boosted_trees")
-    ensemble = ex.read_ensemble(spark, model_path)
-    order = md.feature_order(PipelineModel.load(model_path))
-    return ex.attributions(rows, "fetch_id", order, ensemble)
+def _explained(spark: SparkSession, data_dir: str, rows: DataFrame, key: str = "fetch_id") -> DataFrame:
+    model, features = tn.load_trees(spark, _ensure(spark, data_dir, "boosted_trees"))
+    return ex.attributions(rows, key, features, model)
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed Shapley value of every feature for every labelled page under the boosted model."""
+    """Signed Shapley value of every feature for every labelled page under the boosted trees."""
     return _explained(spark, data_dir, labelled(spark, data_dir))
 
 
 def top_attributions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    from pagesignals.operators import explain as ex
-
-    return ex.top_attributions(tree_attributions(spark, data_dir), "fetch_id", k).select(
-        "fetch_id", "rank", "feature", "phi"
-    )
+    return ex.top_attributions(tree_attributions(spark, data_dir), "fetch_id", k).select("fetch_id", "rank", "feature", "phi")
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 features by mean absolute attribution over 200 seeded sample rows."""
-    from pagesignals.operators import explain as ex
+    return ex.attribution_summary(_explained(spark, data_dir, sm.sample_rows(labelled(spark, data_dir), "fetch_id", 200, 42)), 20)
+
 
-    sample = sm.sample_rows(labelled(spark, data_dir), "fetch_id", 200, 42)
-    return ex.attribution_summary(_explained(spark, data_dir, sample), 20)
+def model_ranked_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions for every audit request, first those whose feature moves the boosted trees' prediction most; written out."""
+    rows = featurized_requests(spark, data_dir)
+    found = rc.ranked_recommendations(rows, "request_id", attributions=_explained(spark, data_dir, rows, "request_id"))
+    out = dataset_output(spark, data_dir, "model_ranked_suggestions")
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("request_id", "position", "target_feature", "current_value", "impact")

@@ -1,9 +1,12 @@
-"""The neural classifier learns a separable label."""
+"""Classifiers learn labels that depend on their features, and searches prefer what fits."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pagesignals.operators import models as md
+from pagesignals.operators import trees as tr
+from pagesignals.operators import tuning as tn
 
 
 def test_mlp_learns(spark):
@@ -14,3 +17,42 @@ def test_mlp_learns(spark):
     scores = md.positive_probability(model, df.where("is_val"), "id")
     assert epoch >= 1 and scores.where((F.col("score") >= 0.5) == (F.col("label") == 1)).count() >= 36
     assert md.feature_order(model) == ["a", "b"]
+
+
+def _rows(spark, n=300):
+    x = np.random.default_rng(2).normal(size=(n, 3))
+    rows = [(i, *map(float, v), float(v[0] - v[1] > 0.3), i % 5) for i, v in enumerate(x)]
+    return spark.createDataFrame(rows, "id long, a double, b double, c double, label double, fold int")
+
+
+def test_trees_of_held_out_rows_and_stored_model_agree(spark, tmp_path):
+    rows = tn.sample(_rows(spark), "id", ["a", "b", "c"])
+    sets = np.stack([rows.fold != k for k in range(5)]).astype(float)
+    for fit, params in [(tr.forest, {"trees": 40, "depth": None, "leaf": 1, "columns": "half", "weights": "balanced"}),
+                        (tr.boosting, {"rounds": 60, "depth": 3, "rows": 0.8, "columns": 1.0, "rate": 0.2, "weights": "positive"})]:
+        p, _ = fit(rows.x, rows.y, np.ones(len(rows.y)), sets, params, 1)
+        held = [tn.positive_f1(rows.y[s == 0], q[s == 0]) for s, q in zip(sets, p, strict=True)]
+        assert np.mean(held) > 0.85
+        tn.save_trees(spark, rows, fit, params, ["a", "b", "c"], str(tmp_path / fit.__name__))
+        model, names = tn.load_trees(spark, str(tmp_path / fit.__name__))
+        assert names == ["a", "b", "c"] and len(model.root) == (params.get("trees") or 60)
+        assert np.argmin(model.importance(3)) == 2
+        scores = tn.tree_probability(model, names, _rows(spark).withColumn("a", F.when(F.col("id") > 0, F.col("a"))), "id")
+        assert scores.where((F.col("score") >= 0.5) == (F.col("label") == 1)).count() > 285
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_logistic_steps_reach_the_fitted_model(spark, penalty):
+    train = _rows(spark)
+    params = {"c": 0.05, "penalty": penalty, "weights": "balanced"}
+    rows = tn.sample(train, "id", ["a", "b", "c"])
+    _, found = tn.logistic(rows.x, rows.y, tn.class_weights(rows.y, "balanced"), np.ones((1, len(rows.y))), params, 0)
+    fitted = md.coefficients(md.train_logreg(train, ["a", "b", "c"], **params))
+    assert found[0][:3] == pytest.approx(list(fitted.values()), abs=2e-3)
+
+
+def test_search_prefers_the_candidate_that_fits(spark):
+    rows = tn.sample(_rows(spark), "id", ["a", "b", "c"])
+    base = {"penalty": "l1", "weights": "plain"}
+    scores = tn.search(spark, rows, tn.logistic, [base | {"c": 1e-4}, base | {"c": 10.0}])
+    assert scores[1] > 0.9 > scores[0]

@@ -1,4 +1,4 @@
-"""TF-IDF on a tiny corpus and TreeSHAP against brute-force Shapley values."""
+"""TF-IDF on a tiny corpus and leaf-wise attributions against brute-force Shapley values."""
 
 import itertools
 import math
@@ -8,6 +8,7 @@ import pytest
 
 from pagesignals.operators import explain as ex
 from pagesignals.operators import tfidf as tf
+from pagesignals.operators import trees as tr
 
 
 def test_single_term_vocabulary(spark):
@@ -24,42 +25,31 @@ def test_single_term_vocabulary(spark):
     assert sorted(r.fetch_id for r in w) == [1, 2] and all(r.weight == pytest.approx(1.0) for r in w)
 
 
-def _random_tree(rng, n_features, depth):
-    arrays = {k: [] for k in ["left", "right", "feature", "threshold", "value", "cover"]}
-
-    def build(d, cover):
-        j = len(arrays["left"])
-        for k, v in zip(arrays, [-1, -1, -1, 0.0, 0.0, cover]):
-            arrays[k].append(v)
-        if d == 0 or rng.rand() < 0.2:
-            arrays["value"][j] = rng.randn()
-            return j
-        arrays["feature"][j] = rng.randint(n_features)
-        arrays["threshold"][j] = rng.randn()
-        share = rng.uniform(0.1, 0.9)
-        arrays["left"][j] = build(d - 1, cover * share)
-        arrays["right"][j] = build(d - 1, cover * (1 - share))
-        return j
-
-    build(depth, 100.0)
-    return {k: np.array(v) for k, v in arrays.items()}
-
-
-def test_tree_shap_matches_brute_force():
-    rng = np.random.RandomState(3)
-    m = 5
-    for _ in range(15):
-        tree, x = _random_tree(rng, m, 5), rng.randn(m)
-        phi = np.zeros(m)
-        ex.tree_shap(x, tree, phi)
-        brute = np.zeros(m)
-        for i in range(m):
-            rest = [k for k in range(m) if k != i]
-            for r in range(m):
-                for s in itertools.combinations(rest, r):
-                    w = math.factorial(r) * math.factorial(m - r - 1) / math.factorial(m)
-                    brute[i] += w * (ex.conditional_value(x, tree, set(s) | {i})
-                                     - ex.conditional_value(x, tree, set(s)))
-        assert np.allclose(phi, brute, atol=1e-12)
-        full = ex.conditional_value(x, tree, set(range(m)))
-        assert phi.sum() + ex.expected_value(tree) == pytest.approx(full)
+def _known(model, at, x, known):
+    """Value below a node when only some features are known, averaged by cover otherwise."""
+    if model.left[at] == at:
+        return model.value[at]
+    left, right = model.left[at], model.right[at]
+    if model.feature[at] in known:
+        return _known(model, left if x[model.feature[at]] <= model.threshold[at] else right, x, known)
+    return (model.cover[left] * _known(model, left, x, known) + model.cover[right] * _known(model, right, x, known)) / model.cover[at]
+
+
+@pytest.mark.parametrize("boosted", [False, True])
+def test_attributions_equal_brute_force(boosted):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 4)).round(1)
+    y = (x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(float)
+    every = np.ones((1, len(y)))
+    if boosted:
+        _, model = tr.boosting(x, y, np.ones(len(y)), every, {"rounds": 6, "depth": 4, "rows": 0.8, "columns": 1.0, "rate": 0.3}, 1)
+    else:
+        _, model = tr.forest(x, y, np.ones(len(y)), every, {"trees": 5, "depth": None, "leaf": 2, "columns": "half"}, 1)
+    phi, expected = ex.shapley(model, x)
+    assert phi.sum(axis=1) + expected == pytest.approx(model.output(x))
+    scale = 1 if boosted else len(model.root)
+    for row in range(3):
+        value = {s: sum(_known(model, r, x[row], s) for r in model.root) / scale
+                 for n in range(5) for s in map(frozenset, itertools.combinations(range(4), n))}
+        brute = [sum(math.factorial(len(s)) * math.factorial(3 - len(s)) / 24 * (value[s | {i}] - value[s]) for s in value if i not in s) for i in range(4)]
+        assert phi[row] == pytest.approx(brute)
