@@ -1,28 +1,26 @@
 """The link graph of crawled pages and its node scores.
 
 Nodes are URL keys of accepted pages; edges are distinct ``(src, dst)`` key
-pairs of outbound links between crawled pages, without self-loops.
-
-Iterative scores (PageRank, HITS) run as a driver loop of DataFrame rounds.
-Each round is one join of the edge table with the current scores and one
-partial-then-final ``groupBy``. Large edge tables are persisted hash-partitioned
-by the join key (see ``BROADCAST_EDGE_ROWS``), so rounds never move edges,
-only score contributions; only scalars (a scale factor, the largest
-change) reach the driver. Every ``check_every`` rounds the scores are
-checkpointed to the shared folder, which both cuts the lineage and lets the
-loop test convergence between two stored vectors.
+pairs of outbound links between crawled pages, without self-loops. Scores are
+computed on node numbers instead of keys.
+
+PageRank solves a linear system and HITS an eigenvalue problem. Both are solved in the space
+that repeated rounds over the links span (Arnoldi's method): a round is a join of
+the edges with one value per node and a partial-then-final ``groupBy``, and a few sums of
+products are all that reaches the driver. That takes far fewer rounds than repeating them until
+they settle. Each round is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagesignals.functions import urls
-from pagesignals.session import materialize
+from pagesignals.session import materialize, written
 
 
 GRAPH_FEATURES = ["pagerank", "hits_hub", "hits_authority", "in_degree", "out_degree", "clustering"]
@@ -87,217 +85,133 @@ def graph_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- iteration helpers
 
+#: Rounds after which the space is spanned anew from the best vector so far.
+ROUNDS = 12
+#: Largest relative change in one more round at which scores are taken as settled.
+SETTLED = 1e-5
 
-def shuffle_partitions(spark) -> int:
-    """Partition count of the session's aggregations (before adaptive coalescing)."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
+def _combined(vectors, weights) -> Column:
+    """Sum of the entries of an array column times ``weights``.
 
-def _max_relative_change(new: DataFrame, old: DataFrame, col: str, floor: float) -> float:
-    j = new.select("node", F.col(col).alias("a")).join(
-        old.select("node", F.col(col).alias("b")), "node", "full"
-    )
-    a, b = F.coalesce("a", F.lit(0.0)), F.coalesce("b", F.lit(0.0))
-    rel = F.abs(a - b) / F.greatest(F.abs(a), F.lit(floor))
-    v = j.agg(F.max(rel)).collect()[0][0]
-    return float(v or 0.0)
-
-
-# Edge tables up to this many rows are stored as a checkpoint and joined as
-# Spark chooses (a broadcast when its size estimate allows). Larger ones are
-# persisted hash-partitioned by the join key with the aggregation's partition
-# count and joined by a shuffled hash join on that partitioning, so rounds
-# move only score contributions, never edges.
-BROADCAST_EDGE_ROWS = 2_000_000
-
-
-def _edge_table(edges: DataFrame, parts: int, key: str) -> tuple[DataFrame, bool]:
-    """The stored edge table for joins on ``key`` and whether it is the large-graph layout."""
-    stored = materialize(edges)
-    if stored.count() <= BROADCAST_EDGE_ROWS:
-        return stored, False
-    kept = stored.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept, True
-
-
-def _join_scores(edge_table: DataFrame, large: bool, scores: DataFrame, key: str) -> DataFrame:
-    return edge_table.join(scores.hint("shuffle_hash") if large else scores, key)
-
+    As one array, the weights stay out of the generated code, which then serves all rounds.
+    """
+    weighted = F.zip_with(vectors, F.lit([float(w) for w in weights]), lambda x, w: x * w)
+    return F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
 
-def _remaining_error(change: float, last_change: float | None) -> float:
-    """Geometric-tail estimate of the distance to the limit after a change of ``change``."""
-    if last_change is None or last_change <= 0:
-        return float("inf") if change > 0 else 0.0
-    r = change / last_change
-    return change * r / (1.0 - r) if r < 1.0 else float("inf")
 
+def spanned(start: DataFrame, apply: Callable[[DataFrame], DataFrame], rounds: int) -> tuple[DataFrame, np.ndarray, float]:
+    """Nearly orthonormal vectors that span ``start`` and its images under ``apply``.
 
-def _scores_schema(*cols: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField("node", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in cols]
-    )
+    Both take and give ``(node, x)``; ``apply`` may leave nodes out, which count as 0. Returns the rows
+    ``(node, v)`` with one entry per vector, the matrix h for which ``apply(v_k)`` is the sum of
+    ``h[i, k] v_i``, and the length of ``start``. Ends early when the images add nothing new.
+    """
+    length = float(start.agg(F.sqrt(F.sum(F.col("x") ** 2))).first()[0] or 0.0)
+    rows, next_vector = start.select("node", F.array().cast("array<double>").alias("v"), F.col("x").alias("w")), [1 / (length or 1.0)]
+    h, gram = np.zeros((rounds + 1, rounds)), np.eye(rounds + 1)
+    for k in range(rounds):
+        basis = rows.select("node", F.array_append("v", _combined(F.array_append("v", F.col("w")), next_vector)).alias("v"))
+        image = apply(basis.select("node", F.element_at("v", -1).alias("x")))
+        rows = written(basis.join(image, "node", "left").select("node", "v", F.coalesce("x", F.lit(0.0)).alias("w")))
+        products = rows.agg(*[F.sum(F.col("v")[i] * c) for c in (F.col("w"), F.col("v")[k]) for i in range(k + 1)], F.sum(F.col("w") ** 2)).first()
+        along, gram[: k + 1, k], square = np.array(products[: k + 1]), products[k + 1 : -1], products[-1]
+        gram[k] = gram[:, k]
+        h[: k + 1, k] = np.linalg.solve(gram[: k + 1, : k + 1], along)
+        rest = square - h[: k + 1, k] @ along
+        if rest <= 1e-13 * square:  # what is left are rounding errors
+            return rows, h[: k + 2, : k + 1], length
+        h[k + 1, k] = np.sqrt(rest)
+        next_vector = [*(-h[: k + 1, k] / h[k + 1, k]), 1 / h[k + 1, k]]
+    return rows, h, length
+
+
+def _largest_change(new: DataFrame, old: DataFrame, floor: float) -> float:
+    """Largest change relative to the new value, or to ``floor`` where that is greater."""
+    both = old.join(new.withColumnRenamed("x", "y"), "node", "left").select("x", F.coalesce("y", F.lit(0.0)).alias("y"))
+    return float(both.agg(F.max(F.abs(F.col("x") - F.col("y")) / F.greatest(F.abs("y"), F.lit(floor)))).first()[0] or 0.0)
+
+
+def _total(rows: DataFrame) -> float:
+    return float(rows.agg(F.sum("x")).first()[0] or 0.0)
 
 
 # --------------------------------------------------------------------------- PageRank
 
 
-def pagerank(
-    vertices: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-4,
-    max_iter: int = 300,
-    check_every: int = 10,
-) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     With ``P`` the row-stochastic link matrix (dangling rows zero) the scores
-    solve ``r = d (P^T r + D(r)/N) + (1 - d)/N``. Because ``r`` sums to 1,
-    ``r`` is proportional to the solution ``x`` of ``x = d P^T x + 1/N``,
-    which needs no dangling-mass term: each round is one join and one sum,
-    and ``r = x / sum(x)`` at the end.
-
-    On large graphs the weighted edges are kept hash-partitioned by ``src``,
-    with the same partition count as the aggregation that produces ``x``, so
-    each round's join is partition-local and its only exchange is the
-    partial-aggregated ``groupBy(dst)``; small edge tables are broadcast.
-    The loop stops when the largest relative change over ``check_every``
-    rounds is below ``tol`` and the error still left, estimated from the
-    ratio of the last two changes as a geometric tail, is under a quarter
-    of it.
+    solve ``r = d (P^T r + D(r)/N) + (1 - d)/N``. Because ``r`` sums to 1, it is
+    proportional to the solution of ``x = d P^T x + 1``, which needs no term for the
+    dangling mass. The correction of the present ``x`` is the vector of the spanned
+    space that leaves the smallest remainder.
     """
-    spark = vertices.sparkSession
-    n = vertices.count()
-    if n == 0:
-        return spark.createDataFrame([], _scores_schema("pagerank"))
-    parts = shuffle_partitions(spark)
     outdeg = edges.groupBy("src").agg(F.count("*").alias("k"))
-    weighted, large = _edge_table(
-        edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("k")).alias("w")),
-        parts, "src",
-    )
-    teleport = vertices.select("node", F.lit(1.0 / n).alias("x"))
-    # Start from the fixed point of a graph without links.
-    x = materialize(
-        vertices.select("node", F.lit(1.0 / n / (1.0 - damping)).alias("x")).repartition(parts, "node")
-    )
-    done = 0
-    last_change = None
+    weighted = written(edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("k")).alias("w")))
+
+    def flow(x: DataFrame) -> DataFrame:
+        moved = weighted.join(x.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("x"))
+        return moved.groupBy("node").agg(F.sum("x").alias("x"))
+
+    def round_of(x: DataFrame) -> DataFrame:
+        return x.select("node").join(flow(x), "node", "left").select("node", (F.coalesce("x", F.lit(0.0)) + 1.0).alias("x"))
+
+    x = written(vertices.select("node", F.lit(1.0 / (1.0 - damping)).alias("x")))
     while True:
-        prev = x
-        for _ in range(check_every):
-            flow = _join_scores(weighted, large, x.withColumnRenamed("node", "src"), "src").select(
-                F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("x")
-            )
-            x = flow.unionByName(teleport).groupBy("node").agg(F.sum("x").alias("x"))
-        x = materialize(x)
-        done += check_every
-        change = _max_relative_change(x, prev, "x", 1e-300)
-        if change < tol and _remaining_error(change, last_change) < tol / 4:
+        new = written(round_of(x))
+        if _largest_change(new, x, 1.0) < SETTLED:
             break
-        last_change = change
-        if done >= max_iter:
-            raise RuntimeError(f"pagerank has not converged after {done} rounds")
-    total = x.agg(F.sum("x")).collect()[0][0]
-    out = materialize(x.select("node", (F.col("x") / F.lit(total)).alias("pagerank")))
-    weighted.unpersist()
-    return out
+        rest = new.join(x.withColumnRenamed("x", "y"), "node").select("node", (F.col("x") - F.col("y")).alias("x"))
+        basis, h, length = spanned(rest, flow, ROUNDS)
+        equations = np.eye(*h.shape) - h
+        y = np.linalg.lstsq(equations, np.eye(len(h))[0] * length, rcond=None)[0]
+        x = written(x.join(basis, "node").select("node", (F.col("x") + _combined(F.col("v"), y)).alias("x")))
+    return new.select("node", (F.col("x") / F.lit(_total(new))).alias("pagerank"))
 
 
 # --------------------------------------------------------------------------- HITS
 
 
-def hits(
-    vertices: DataFrame,
-    edges: DataFrame,
-    tol: float = 1e-4,
-    max_iter: int = 2000,
-    check_every: int = 10,
-    zero_below: float = 1e-12,
-) -> DataFrame:
-    """Hub and authority scores by power iteration from equal hubs, each summing to 1.
-
-    A round is ``a = A^T h`` then ``h = A a``. On large graphs two copies of
-    the edges are kept, hash-partitioned by ``src`` and by ``dst``, so that
-    both joins of a round are partition-local and each half-round has one
-    exchange; small edge tables are broadcast. The
-    vectors are rescaled to sum 1 only at checkpoints (a scalar from the
-    driver), which keeps them in floating-point range. The loop stops when the
-    largest relative change of the hubs over ``check_every`` rounds, ignoring
-    values below 1e-9, is under ``tol`` and the error still left, estimated
-    from the ratio of the last two changes as a geometric tail, is under a
-    quarter of it; a slowly converging graph (close leading singular values)
-    therefore runs longer instead of stopping early. Without edges every
-    score is 0.
+def hits(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Hub and authority scores: the limit of power iteration from equal hubs, each summing to 1.
+
+    A round is ``h = A a`` then ``a = A^T h``. In the space that the rounds span, the
+    leading eigenvector is the limit of repeating them. Scores below a millionth of the mean
+    score or 1e-9 needn't have settled; those a thousand times smaller are 0. Without edges every score is 0.
     """
-    spark = vertices.sparkSession
-    nodes = vertices.select("node")
-    zeros = nodes.select("node", F.lit(0.0).alias("hits_hub"), F.lit(0.0).alias("hits_authority"))
-    if edges.limit(1).count() == 0:
-        return zeros
-    parts = shuffle_partitions(spark)
-    by_src, large = _edge_table(edges.select("src", "dst"), parts, "src")
-    by_dst, _ = _edge_table(edges.select("src", "dst"), parts, "dst")
-
-    def authority(hub: DataFrame) -> DataFrame:
-        return (
-            _join_scores(by_src, large, hub.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum("h").alias("a"))
-        )
+    nodes = written(vertices.select("node"))
+    links = written(edges.select("src", "dst"))
 
-    def hub_of(auth: DataFrame) -> DataFrame:
-        return (
-            _join_scores(by_dst, large, auth.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.sum("a").alias("h"))
-        )
+    def step(x: DataFrame, source: str, target: str) -> DataFrame:
+        return links.join(x.withColumnRenamed("node", source), source).groupBy(F.col(target).alias("node")).agg(F.sum("x").alias("x"))
+
+    def authority(x: DataFrame) -> DataFrame:
+        return step(step(x, "dst", "src"), "src", "dst")
 
-    h = materialize(by_src.groupBy(F.col("src").alias("node")).agg(F.lit(1.0).alias("h")))
-    done = 0
-    last_change = None
+    n = nodes.count()
+    floor = min(1e-9, 1e-6 / max(n, 1))
+    a = written(nodes.join(links.groupBy(F.col("dst").alias("node")).agg(F.count("*").cast("double").alias("x")), "node", "left").fillna(0.0))
+    if _total(a) == 0:
+        return nodes.select("node", F.lit(0.0).alias("hits_hub"), F.lit(0.0).alias("hits_authority"))
     while True:
-        prev = h
-        for _ in range(check_every):
-            h = hub_of(authority(h))
-        total = h.agg(F.sum("h")).collect()[0][0] or 0.0
-        if total <= 0:
-            by_src.unpersist()
-            by_dst.unpersist()
-            return zeros
-        h = materialize(h.select("node", (F.col("h") / F.lit(total)).alias("h")))
-        done += check_every
-        if done > check_every:
-            change = _max_relative_change(h, prev, "h", 1e-9)
-            if change < tol and _remaining_error(change, last_change) < tol / 4:
-                break
-            last_change = change
-        if done >= max_iter:
-            raise RuntimeError(f"hits has not converged after {done} rounds")
-    a = materialize(authority(h))
-    a_total = a.agg(F.sum("a")).collect()[0][0] or 0.0
-    scale = 1.0 / a_total if a_total > 0 else 0.0
-    out = (
-        nodes.join(h, "node", "left")
-        .join(a, "node", "left")
-        .select(
-            "node",
-            F.coalesce(F.col("h"), F.lit(0.0)).alias("hits_hub"),
-            F.coalesce(F.col("a") * F.lit(scale), F.lit(0.0)).alias("hits_authority"),
-        )
-    )
-    result = materialize(out.select(
-        "node",
-        F.when(F.col("hits_hub") < zero_below, 0.0).otherwise(F.col("hits_hub")).alias("hits_hub"),
-        F.when(F.col("hits_authority") < zero_below, 0.0)
-        .otherwise(F.col("hits_authority"))
-        .alias("hits_authority"),
-    ))
-    by_src.unpersist()
-    by_dst.unpersist()
-    return result
+        basis, h, _ = spanned(a, authority, ROUNDS)
+        size = h.shape[1]
+        values, vectors = np.linalg.eigh((h[:size] + h[:size].T) / 2)
+        best = vectors[:, -1] * (1 if vectors[0, -1] >= 0 else -1)
+        found = basis.select("node", F.greatest(_combined(F.col("v"), best), F.lit(0.0)).alias("x"))
+        found = written(found)
+        new = written(nodes.join(authority(found), "node", "left").fillna(0.0))
+        a = written(new.select("node", (F.col("x") / F.lit(_total(new))).alias("x")))
+        change = _largest_change(a, found.select("node", (F.col("x") / F.lit(_total(found))).alias("x")), floor)
+        ahead = 1 - values[-2] / values[-1] if size > 1 else 1.0  # what a round leaves of an error
+        if change < SETTLED * max(ahead, 1e-3):
+            break
+    hub = written(step(a, "dst", "src"))
+    share = lambda total: F.when(F.col("x") / total > floor / 1000, F.col("x") / total).otherwise(0.0)
+    hubs = hub.select("node", share(F.lit(_total(hub))).alias("hits_hub"))
+    return nodes.join(hubs, "node", "left").join(a.select("node", share(F.lit(1.0)).alias("hits_authority")), "node", "left").fillna(0.0)
 
 
 # --------------------------------------------------------------------------- clustering
@@ -371,10 +285,17 @@ def graph_scores(vertices: DataFrame, edges: DataFrame, concurrent: bool = True)
     threads so their stages share the cluster instead of running one after
     another.
     """
+    numbered = written(vertices.select("node", F.monotonically_increasing_id().alias("id")))
+    nodes = numbered.select(F.col("id").alias("node"))
+    links = written(
+        edges.join(numbered.select(F.col("node").alias("src"), F.col("id").alias("_s")), "src")
+        .join(numbered.select(F.col("node").alias("dst"), F.col("id").alias("_d")), "dst")
+        .select(F.col("_s").alias("src"), F.col("_d").alias("dst"))
+    )
     tasks = {
-        "pr": lambda: pagerank(vertices, edges),
-        "hits": lambda: hits(vertices, edges),
-        "cc": lambda: materialize(clustering_coefficient(vertices, edges)),
+        "pr": lambda: materialize(pagerank(nodes, links)),
+        "hits": lambda: materialize(hits(nodes, links)),
+        "cc": lambda: materialize(clustering_coefficient(nodes, links)),
     }
     if concurrent:
         from concurrent.futures import ThreadPoolExecutor
@@ -384,13 +305,11 @@ def graph_scores(vertices: DataFrame, edges: DataFrame, concurrent: bool = True)
             done = {k: f.result() for k, f in futures.items()}
     else:
         done = {k: f() for k, f in tasks.items()}
-    dg = degrees(vertices, edges)
+    scored = nodes
+    for found in [done["pr"], done["hits"], degrees(nodes, links), done["cc"]]:
+        scored = scored.join(found, "node", "left")
     return (
-        vertices.select("node")
-        .join(done["pr"], "node", "left")
-        .join(done["hits"], "node", "left")
-        .join(dg, "node", "left")
-        .join(done["cc"], "node", "left")
+        numbered.join(scored.withColumnRenamed("node", "id"), "id")
         .select(
             "node",
             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in GRAPH_FEATURES],

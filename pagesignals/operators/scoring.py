@@ -16,7 +16,7 @@ from pagesignals.functions import urls
 from pagesignals.operators import pages as pg
 from pagesignals.operators.graph import GRAPH_FEATURES
 from pagesignals.operators.ranking import exact_percentiles, value_running_sum
-from pagesignals.session import materialize
+from pagesignals.session import materialize, written
 
 LIKELY = 0.5
 BORDERLINE = 0.3
@@ -128,7 +128,8 @@ def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame,
         .when(F.col("page").isNotNull() & (derived != ""), derived)
         .otherwise(F.lit(NO_TITLE))
     )
-    req = req.withColumn("query", query).withColumn("in_crawl", F.col("page").isNotNull())
+    # Written, so that the query is worked out once and not again within each feature.
+    req = written(req.select("request_id", "url", query.alias("query"), F.col("page").isNotNull().alias("in_crawl"), "page", "page_url"))
     feats = {
         **pg.text_stats(F.col("page"), F.col("query")),
         **pg.metadata_features(F.col("page"), F.col("query")),

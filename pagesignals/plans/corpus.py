@@ -175,14 +175,16 @@ class Corpus:
 
     # ---------------------------------------------------------------- feature table
 
+    @cached_property
+    def content(self) -> DataFrame:
+        """Pages of the page-query join with their fetch time and their features other than the graph's."""
+        base = self.page_query.join(self.parsed.select("fetch_id", "fetched_at", "page"), "fetch_id")
+        return self._keep(pg.page_features(base).drop("page"))
+
     @cached_property
     def labelled(self) -> DataFrame:
         """One labelled row per page of the page-query join with its 22 features."""
-        base = self.page_query.join(
-            self.parsed.select("fetch_id", "page"), "fetch_id"
-        )
-        feats = pg.page_features(base).drop("page")
-        merged = g.merge_graph_features(feats, self.graph_scores)
+        merged = g.merge_graph_features(self.content, self.graph_scores)
         labelled = qu.label_top_k(merged, "url", self.results, 10)
         cols = ["fetch_id"] + pg.IDENTIFIERS + pg.NUMERIC_FEATURES + [pg.LABEL]
         return self._keep(labelled.select(*cols))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesignals.plans.corpus import table_path
 from pagesignals.session import dataset_output
 from pagesignals.sources import storage
+from pagesignals.streaming import crawl_monitor as monitor
 from pagesignals.streaming import serp_ingest
 
 
@@ -45,3 +46,11 @@ def serp_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = dataset_output(spark, data_dir, "serp_stream_results")
     serp_ingest.read_results(spark, f"{folder}/results").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
+
+
+def crawl_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches per domain and day, counted as the crawl log arrives; a further run only reads new files."""
+    source = table_path(data_dir, "page_fetches")
+    folder = _ingest_folder(spark, dataset_output(spark, data_dir, "crawl_monitor"), source)
+    monitor.run_available(spark, f"{source[:-1]}[{source[-1]}]", f"{folder}/totals", f"{folder}/_checkpoint")
+    return monitor.read_totals(spark, f"{folder}/totals")

@@ -10,6 +10,7 @@ setting it raises.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,13 @@ def materialize(df: DataFrame) -> DataFrame:
     cached.unpersist()
     return out
 
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows, written as a new table in the shared checkpoint folder and read from there.
+
+    Cuts the lineage like :func:`materialize`, in one job; Spark knows the size of the table, so
+    that small ones are broadcast in joins without being shuffled first.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,6 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = "\0"  # stands for fields without anything in them, unlike quoted empty text
     return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(path)
 
 

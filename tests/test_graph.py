@@ -57,17 +57,32 @@ def test_isolated_nodes_and_empty_graph(spark):
     assert empty.count() == 0 and len(empty.columns) == 7
 
 
-def test_large_graph_layout_gives_same_scores(spark, monkeypatch):
+def test_scores_of_a_random_graph_equal_linear_algebra(spark):
     rng = np.random.default_rng(11)
-    nodes = [f"n{i}" for i in range(40)]
-    edges = sorted({(nodes[a], nodes[b]) for a, b in rng.integers(0, 40, size=(120, 2)) if a != b})
+    nodes = [f"n{i:02}" for i in range(60)]
+    edges = sorted({(nodes[a], nodes[b]) for a, b in rng.integers(0, 50, size=(150, 2)) if a != b})
     v, e = _graph(spark, edges, nodes)
-    small = {r.node: r for r in g.graph_scores(v, e, concurrent=False).collect()}
-    # Force the partitioned, persisted edge layout used above the broadcast bound.
-    monkeypatch.setattr(g, "BROADCAST_EDGE_ROWS", 0)
-    large = {r.node: r for r in g.graph_scores(v, e, concurrent=False).collect()}
-    want = dict(zip(nodes, _numpy_pagerank(nodes, edges)))
-    for n in nodes:
-        assert large[n].pagerank == pytest.approx(want[n], rel=1e-4)
-        for c in g.GRAPH_FEATURES:
-            assert getattr(large[n], c) == pytest.approx(getattr(small[n], c), rel=1e-9, abs=1e-12)
+    found = {r.node: r for r in g.graph_scores(v, e, concurrent=False).collect()}
+    a = np.zeros((60, 60))
+    for s, t in edges:
+        a[nodes.index(s), nodes.index(t)] = 1
+    hub = np.ones(60)
+    for _ in range(3000):
+        hub = a @ (a.T @ hub)
+        hub /= hub.sum()
+    authority = a.T @ hub / (a.T @ hub).sum()
+    both = ((a + a.T) > 0).astype(int)
+    degree, triangles = both.sum(axis=1), np.diag(both @ both @ both) / 2
+    want = _numpy_pagerank(nodes, edges)
+    for i, n in enumerate(nodes):
+        assert found[n].pagerank == pytest.approx(want[i], rel=1e-4)
+        assert found[n].hits_hub == pytest.approx(hub[i], rel=1e-4, abs=1e-9)
+        assert found[n].hits_authority == pytest.approx(authority[i], rel=1e-4, abs=1e-9)
+        assert found[n].clustering == pytest.approx(2 * triangles[i] / (degree[i] * (degree[i] - 1)) if degree[i] > 1 else 0.0)
+
+
+def test_equal_leading_values_keep_the_start(spark):
+    v, e = _graph(spark, [("a", "b"), ("c", "d"), ("e", "d"), ("f", "g"), ("h", "g")])  # two equal stars and a smaller one
+    found = {r.node: r for r in g.hits(v, e).collect()}
+    assert [found[n].hits_authority for n in "bdg"] == pytest.approx([0.0, 0.5, 0.5], abs=1e-9)
+    assert [found[n].hits_hub for n in "acefh"] == pytest.approx([0.0, 0.25, 0.25, 0.25, 0.25], abs=1e-9)
