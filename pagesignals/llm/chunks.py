@@ -46,5 +46,8 @@ def blocks(texts: pa.Array, prefix: bytes = b"", size: int = BLOCK) -> Iterator[
 
 def gathered(flat: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """flat[first[k] : first[k] + count[k]] for all k, one after the other."""
-    shift = np.repeat(first - (np.cumsum(count) - count), count)
-    return flat[shift + np.arange(len(shift))]
+    ends = np.cumsum(count)
+    small = np.int32 if len(flat) + (ends[-1] if len(ends) else 0) < 1 << 31 else np.int64
+    at = np.repeat((first - ends + count).astype(small), count)
+    at += np.arange(len(at), dtype=small)
+    return flat[at]

@@ -34,7 +34,7 @@ from pagesignals.llm.storage import scratch_path
 
 MAGIC, BLOCK, PERCENTILE = b"TOKENID1", 4096, 95
 #: Bytes of text whose distinct chunks are encoded together.
-TEXT_BLOCK = 12 << 20
+TEXT_BLOCK = 8 << 20
 _HEAD = struct.Struct("<IBI")
 #: Blanks beyond ASCII, next to which a text isn't cut into chunks.
 _OTHER_BLANKS = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -89,26 +89,47 @@ def token_lengths(tokenizer) -> np.ndarray:
     return out
 
 
-def _encode_chunks(tokenizer, distinct: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all chunks, and their number for each.
+def _encode_chunks(tokenizer, distinct: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, and for each chunk where its own begin and how many there are.
+
+    The tokenizer always parts a sign from the letter or digit before it, so a chunk
+    that ends so has the ids of the rest, which many chunks share, and that of the sign.
+    """
+    words = distinct.to_pylist()
+    signs = np.array([w[-1] if w[-2:-1].isalnum() and w[-1] in b".,;:!?" else 0 for w in words], dtype=np.uint8)
+    rests: dict[bytes, int] = {}
+    codes = np.array([rests.setdefault(w[:-1] if sign else w, len(rests)) for w, sign in zip(words, signs, strict=True)], dtype=np.int64)
+    flat, begin, sizes = _encode_words(tokenizer, list(rests), lengths)
+    sign_ids = np.zeros(256, dtype=np.uint32)
+    for sign in b".,;:!?":
+        sign_ids[sign] = tokenizer.token_to_id(chr(sign))
+    count, signed = sizes[codes], signs > 0
+    ids = np.insert(chunks.gathered(flat, begin[codes], count), np.cumsum(count)[signed], sign_ids[signs[signed]])
+    count += signed
+    return ids, np.cumsum(count) - count, count
+
+
+def _encode_words(tokenizer, words: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_encode_chunks`, for chunks that are encoded as they are.
 
     Chunks are put together for each call, and told apart by their bytes afterwards.
     Those that don't begin with a space could join their neighbour, so they go alone.
     """
-    words = distinct.to_pylist()
     joins = np.array([w[:1] == b" " and w[-1:] not in b" \t\n\r\v\f\x1c\x1d\x1e\x1f" for w in words], dtype=bool)
-    sizes, parts = np.zeros(len(words), dtype=np.int64), [None] * len(words)
-    together = np.flatnonzero(joins)
-    for at in range(0, len(together), 2000):
-        some = [words[k] for k in together[at : at + 2000]]
-        ids = np.array(tokenizer.encode(b"".join(some).decode(), add_special_tokens=False).ids, dtype=np.uint32)
-        cuts = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum([len(w) for w in some]), side="left") + 1
-        for k, a, b in zip(together[at : at + 2000], [0, *cuts], cuts):
-            parts[k], sizes[k] = ids[a:b], b - a
-    for k in np.flatnonzero(~joins):
-        parts[k] = np.array(tokenizer.encode(words[k].decode(), add_special_tokens=False).ids, dtype=np.uint32)
-        sizes[k] = len(parts[k])
-    return np.concatenate([*parts, np.zeros(0, np.uint32)]), sizes
+    parts, begin, sizes, total = [], np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=np.int64), 0
+    together, alone = np.flatnonzero(joins), np.flatnonzero(~joins)
+    calls = [*(together[at : at + 2000] for at in range(0, len(together), 2000)), *alone[:, None]]
+    for at in range(0, len(calls), 32):
+        groups = [[words[k] for k in some] for some in calls[at : at + 32]]
+        encoded = tokenizer.encode_batch_fast([b"".join(texts).decode() for texts in groups], add_special_tokens=False)
+        for some, texts, found in zip(calls[at : at + 32], groups, encoded, strict=True):
+            ids = np.array(found.ids, dtype=np.uint32)
+            ends = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum([len(w) for w in texts]), side="left") + 1 if len(some) > 1 else [len(ids)]
+            begin[some] = total + np.array([0, *ends[:-1]])
+            sizes[some] = np.diff(ends, prepend=0)
+            parts.append(ids)
+            total += len(ids)
+    return np.concatenate([*parts, np.zeros(0, np.uint32)]), begin, sizes
 
 
 def encode(tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -119,11 +140,11 @@ def encode(tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int,
     odd = set(np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _OTHER_BLANKS), False).to_numpy(zero_copy_only=False)))
     lengths = token_lengths(tokenizer)
     for row, end, distinct, places, first in chunks.blocks(texts, size=TEXT_BLOCK):
-        flat, sizes = _encode_chunks(tokenizer, distinct, lengths)
-        flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
+        flat, begin, sizes = _encode_chunks(tokenizer, distinct, lengths)
+        flat, begin, sizes = np.append(flat, np.uint32(end_id)), np.append(begin, len(flat)), np.append(sizes, 1)
         marked = np.insert(places, first[1:], len(sizes) - 1)
         count = sizes[marked]
-        ids, ends = chunks.gathered(flat, (np.cumsum(sizes) - sizes)[marked], count), np.cumsum(count)[first[1:] + np.arange(end - row)]
+        ids, ends = chunks.gathered(flat, begin[marked], count), np.cumsum(count)[first[1:] + np.arange(end - row)]
         counts = np.diff(ends, prepend=0)
         if whole := sorted(k - row for k in odd if row <= k < end):
             parts = np.split(ids, ends[:-1])
@@ -146,7 +167,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(sent.value)
-        tokenizer.encode_special_tokens = True  # their strings are ordinary text
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         part, k = TaskContext.get().partitionId(), 0
