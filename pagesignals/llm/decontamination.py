@@ -147,7 +147,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     """
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[text_col].alias("_text"))
     rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _FOUND.items()})
-    schema = f"row {docs.schema.simpleString()}, _text string, " + ", ".join(f"{name} {kind}" for name, kind in _FOUND.items())
+    schema = rows.schema
     for block in _blocks(benchmark, item_id, item_text):
         rows = rows.mapInArrow(_scan(docs.sparkSession.sparkContext.broadcast(block)), schema)
     return rows.drop("_text")

@@ -18,6 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Known insults (I), threats (V), targets (T), negation (N) and reported speech (R).
 INSULTS = "idiot moron stupid scum loser pathetic worthless trash clown disgusting imbecile vermin filth retard bastard".split()
@@ -144,7 +145,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["row", "score"])
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[text_col].alias("_text"))
-    return rows.mapInArrow(scored, f"row {docs.schema.simpleString()}, score double")
+    return rows.mapInArrow(scored, T.StructType().add("row", docs.schema).add("score", "double"))
 
 
 def held_out(id_col: str = "doc_id"):

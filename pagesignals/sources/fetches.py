@@ -51,10 +51,8 @@ def is_usable(status: Column, content_type: Column, html: Column) -> Column:
 
 def response_filter(fetches: DataFrame) -> DataFrame:
     """One row per distinct fetch_id with whether the record is a usable HTML page."""
-    return fetches.dropDuplicates(["fetch_id"]).select(
-        "fetch_id",
-        is_usable(F.col("status"), F.col("content_type"), F.col("html")).alias("usable"),
-    )
+    judged = fetches.select("fetch_id", is_usable(F.col("status"), F.col("content_type"), F.col("html")).alias("usable"))
+    return judged.dropDuplicates(["fetch_id"])
 
 
 def classify_fetches(fetches: DataFrame) -> DataFrame:

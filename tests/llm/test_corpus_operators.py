@@ -150,3 +150,10 @@ def test_longest_pieces_are_drawn(spark):
     found = piece_sampling.sample_pieces(docs, model).collect()
     assert long and all(r.lossless for r in found)
     assert {read.piece_to_id(p) for p in long if p.startswith("▁")} <= {k for r in found for k in r.pieces}
+
+
+def test_columns_with_spaces_in_their_names(spark):
+    docs = spark.createDataFrame([(1, "a plain text", "x")], "doc_id long, text string, `source url` string")
+    items = spark.createDataFrame([("b", "another text")], "item_id string, text string")
+    assert decontamination.drop_contaminated(docs, items).columns == docs.columns
+    assert toxicity.score_toxicity(docs, {}).select("row.*").collect() == docs.collect()
