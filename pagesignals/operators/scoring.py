@@ -121,11 +121,11 @@ def featurize_unseen(requests: DataFrame, parsed: DataFrame, scores: DataFrame,
     """
     keyed = requests.withColumn("_key", urls.url_key("url"))
     req = keyed.join(latest_page_per_key(parsed, keyed.select("_key")), "_key", "left")
-    derived = tx.topic_query(pg.stored_title(F.col("page")))
-    override = tx.strip(F.col("query_override"))
+    # In steps, since each expression here names the one before several times.
+    req = req.withColumn("_title", pg.stored_title(F.col("page"))).withColumn("_derived", tx.topic_query(F.col("_title")))
     query = (
-        F.when(~tx.is_blank(F.col("query_override")), override)
-        .when(F.col("page").isNotNull() & (derived != ""), derived)
+        F.when(~tx.is_blank(F.col("query_override")), tx.strip(F.col("query_override")))
+        .when(F.col("page").isNotNull() & (F.col("_derived") != ""), F.col("_derived"))
         .otherwise(F.lit(NO_TITLE))
     )
     # Written, so that the query is worked out once and not again within each feature.
