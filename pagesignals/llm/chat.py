@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
 import re
 from collections.abc import Callable
 
@@ -22,23 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]  # role and text
-_CONTROL = re.compile(r"\\|<\||\|>|</?s>|\[/?INST\]")
+#: First characters of control strings, also of ones that overlap, and backslashes.
+_CONTROL = re.compile(r"\\|<(?=\||/?s>)|\|(?=>)|\[(?=/?INST\])")
 _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 _SPANS = "array<struct<start:int,end:int>>"
 _FORMATTED = f"conv_id long, text string, turns {_SPANS}, loss {_SPANS}, rewrites boolean"
 
 
-@functools.lru_cache(4096)
 def escape(text: str) -> str:
-    return _CONTROL.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
+    return _CONTROL.sub(lambda m: m[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
+@functools.cache
+def _tagged_turn(turn: Turn) -> str:
+    return f"<|{escape(turn[0])}|>\n{escape(turn[1])}<|end|>\n"
+
+
 def tagged(turns: list[Turn]) -> str:
-    return "".join(f"<|{escape(role)}|>\n{escape(text)}<|end|>\n" for role, text in turns)
+    if len(turns) == 1:  # another conversation begins, so only one is ever remembered
+        _tagged_turn.cache_clear()
+    return "".join(map(_tagged_turn, turns))
 
 
 def read_tagged(text: str) -> list[Turn]:
@@ -46,6 +52,18 @@ def read_tagged(text: str) -> list[Turn]:
     return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
 
 
+def _shared(one: str, two: str) -> int:
+    """Length of the common beginning, by halving."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def locate(turns: list[Turn], render: Callable[[list[Turn]], str], trained: str = "assistant") -> tuple[str, list, list, bool]:
     """The full text, each turn's span, the spans of the trained role's texts, and whether history was rewritten."""
     before, spans, loss, rewrites = "", [], [], False
@@ -53,11 +71,11 @@ def locate(turns: list[Turn], render: Callable[[list[Turn]], str], trained: str
         now = render(turns[: k + 1])
         start = len(before)
         if not now.startswith(before):
-            rewrites, start = True, len(os.path.commonprefix([before, now]))
+            rewrites, start = True, _shared(before, now)
         spans.append((start, len(now)))
         if role == trained:  # two texts without a common letter show where the template puts a text
             one, two = (render([*turns[:k], (role, x)]) for x in "ab")
-            head = len(os.path.commonprefix([one, two]))
+            head = _shared(one, two)
             loss.append((head, len(now) - (len(one) - head - 1)))
         before = now
     return before, spans, loss, rewrites

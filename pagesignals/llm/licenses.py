@@ -45,6 +45,7 @@ NOTICES = [
     Rule("cc0", "cc0", "cc0( 1 0)?( universal)?"),
     Rule("zlib", "zlib", "zlib( libpng)? licen[cs]e"),
     Rule("wtfpl", "wtfpl", "wtfpl"),
+    Rule("apache-2.0", "apache", "apache (v ?)?2 0"),
     Rule("boost", "boost", "boost software licen[cs]e( version)?( 1 0)?"),
     Rule("openssl", "openssl", "openssl licen[cs]e"),
     Rule("proprietary", "confidential", "(proprietary and confidential|confidential and proprietary)"),
@@ -63,7 +64,7 @@ VERSIONED = [
     ("gpl", "general public", "(gnu )?general public licen[cs]e", ("1 0", "2 0", "3 0", "1", "2", "3")),
     ("gpl", "gpl", "(gnu )?gpl", ("1 0", "2 0", "3 0", "1", "2", "3")),
     ("gfdl", "free documentation", "(gnu )?free documentation licen[cs]e", ("1 1", "1 2", "1 3")),
-    ("apache", "apache", "apache( software)?( licen[cs]e)?", ("1 0", "1 1", "2 0", "2")),
+    ("apache", "apache", "apache( software)? licen[cs]e", ("1 0", "1 1", "2 0", "2")),
     ("mpl", "mozilla", "mozilla public licen[cs]e", ("1 0", "1 1", "2 0")),
     ("mpl", "mpl", "mpl", ("1 0", "1 1", "2 0")),
     ("epl", "eclipse", "eclipse public licen[cs]e", ("1 0", "2 0")),
@@ -110,19 +111,20 @@ def _spaces(text: Column) -> Column:
 def _places(words: Column, rule: Column) -> Column:
     """Each match of a rule: first word, word after the last one, position in the rules, label."""
     signature = F.concat(F.lit(" (?:"), rule["signature"], F.lit(")(?= )"))
-    found = F.regexp_extract_all(words, signature, F.lit(0))
-    between = F.split(words, signature, -1)
+    # Lengths in words of the matches, and of what stands before each of them.
+    sizes = F.transform(F.regexp_extract_all(words, signature, F.lit(0)), _spaces)
+    gaps = F.transform(F.split(words, signature, -1), _spaces)
     kind = "array<struct<start:int,end:int,rule:int,label:string>>"
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("places"))
 
-    def add(done: Column, k: Column) -> Column:
-        start = done["at"] + _spaces(F.get(between, k))
-        end = start + _spaces(F.get(found, k))
+    def add(done: Column, match: Column) -> Column:
+        start = done["at"] + match["gap"]
+        end = start + match["size"]
         place = F.struct(start.alias("start"), end.alias("end"), rule["rule"].alias("rule"), rule["label"].alias("label"))
         return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
 
-    numbers = F.filter(F.sequence(F.lit(0), F.size(found)), lambda k: k < F.size(found))
-    return F.aggregate(numbers, begin, add, lambda done: done["places"])
+    matches = F.filter(F.arrays_zip(sizes.alias("size"), gaps.alias("gap")), lambda match: match["size"].isNotNull())
+    return F.aggregate(matches, begin, add, lambda done: done["places"])
 
 
 def _resolved(places: Column) -> Column:
