@@ -15,6 +15,7 @@ the packed ids, and the exceptions' places and full differences (uint32 each).
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import struct
 import uuid
@@ -34,7 +35,9 @@ from pagesignals.llm.storage import scratch_path
 
 MAGIC, BLOCK, PERCENTILE = b"TOKENID1", 4096, 95
 #: Bytes of text whose distinct chunks are encoded together.
-TEXT_BLOCK = 8 << 20
+TEXT_BLOCK = 4 << 20
+#: Words whose ids a task keeps for later blocks.
+REMEMBERED = 1 << 19
 _HEAD = struct.Struct("<IBI")
 #: Blanks beyond ASCII, next to which a text isn't cut into chunks.
 _OTHER_BLANKS = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -89,28 +92,47 @@ def token_lengths(tokenizer) -> np.ndarray:
     return out
 
 
-def _encode_chunks(tokenizer, distinct: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids, and for each chunk where its own begin and how many there are.
+class Words:
+    """Ids of the words met so far, so that a word that comes back isn't merged again.
 
-    The tokenizer always parts a sign from the letter or digit before it, so a chunk
-    that ends so has the ids of the rest, which many chunks share, and that of the sign.
+    Holds at most ``REMEMBERED`` words beside those of the present block.
     """
-    words = distinct.to_pylist()
-    signs = np.array([w[-1] if w[-2:-1].isalnum() and w[-1] in b".,;:!?" else 0 for w in words], dtype=np.uint8)
-    rests: dict[bytes, int] = {}
-    codes = np.array([rests.setdefault(w[:-1] if sign else w, len(rests)) for w, sign in zip(words, signs, strict=True)], dtype=np.int64)
-    flat, begin, sizes = _encode_words(tokenizer, list(rests), lengths)
-    sign_ids = np.zeros(256, dtype=np.uint32)
-    for sign in b".,;:!?":
-        sign_ids[sign] = tokenizer.token_to_id(chr(sign))
-    count, signed = sizes[codes], signs > 0
-    ids = np.insert(chunks.gathered(flat, begin[codes], count), np.cumsum(count)[signed], sign_ids[signs[signed]])
-    count += signed
-    return ids, np.cumsum(count) - count, count
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.lengths = tokenizer, token_lengths(tokenizer)
+        self.sign_ids = np.zeros(256, dtype=np.uint32)
+        for sign in b".,;:!?":
+            self.sign_ids[sign] = tokenizer.token_to_id(chr(sign))
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.ids, self.begin, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def encode(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and for each chunk where its own begin and how many there are.
+
+        The tokenizer always parts a sign from the letter or digit before it, so a chunk
+        that ends so has the ids of the rest, which many chunks share, and that of the sign.
+        """
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        words = distinct.to_pylist()
+        signs = np.fromiter((w[-1] if w[-1] in b".,;:!?" and w[-2:-1].isalnum() else 0 for w in words), np.uint8, len(words))
+        known, old = self.numbers, len(self.numbers)
+        codes = np.fromiter((known.setdefault(w[:-1] if sign else w, len(known)) for w, sign in zip(words, signs.tolist(), strict=True)), np.int32, len(words))
+        del words
+        ids, begin, sizes = _encode_words(self.tokenizer, list(itertools.islice(known, old, None)), self.lengths)
+        self.begin = np.append(self.begin, (begin + len(self.ids)).astype(np.int32))
+        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes.astype(np.int32))
+        count, signed = self.sizes[codes], signs > 0
+        ids = np.insert(chunks.gathered(self.ids, self.begin[codes], count), np.cumsum(count)[signed], self.sign_ids[signs[signed]])
+        count = count + signed
+        return ids, np.cumsum(count) - count, count
 
 
 def _encode_words(tokenizer, words: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`_encode_chunks`, for chunks that are encoded as they are.
+    """As :meth:`Words.encode`, for chunks that are encoded as they are.
 
     Chunks are put together for each call, and told apart by their bytes afterwards.
     Those that don't begin with a space could join their neighbour, so they go alone.
@@ -132,15 +154,14 @@ def _encode_words(tokenizer, words: list[bytes], lengths: np.ndarray) -> tuple[n
     return np.concatenate([*parts, np.zeros(0, np.uint32)]), begin, sizes
 
 
-def encode(tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def encode(words: Words, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, numbers of ids, ids) with ``end_id`` after each text.
 
-    Each distinct chunk of a block is encoded once.
+    Each distinct word is encoded once, as long as it is remembered.
     """
     odd = set(np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _OTHER_BLANKS), False).to_numpy(zero_copy_only=False)))
-    lengths = token_lengths(tokenizer)
     for row, end, distinct, places, first in chunks.blocks(texts, size=TEXT_BLOCK):
-        flat, begin, sizes = _encode_chunks(tokenizer, distinct, lengths)
+        flat, begin, sizes = words.encode(distinct)
         flat, begin, sizes = np.append(flat, np.uint32(end_id)), np.append(begin, len(flat)), np.append(sizes, 1)
         marked = np.insert(places, first[1:], len(sizes) - 1)
         count = sizes[marked]
@@ -149,7 +170,7 @@ def encode(tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int,
         if whole := sorted(k - row for k in odd if row <= k < end):
             parts = np.split(ids, ends[:-1])
             for k in whole:
-                parts[k] = np.array([*tokenizer.encode(texts[int(row + k)].as_py(), add_special_tokens=False).ids, end_id], dtype=np.uint32)
+                parts[k] = np.array([*words.tokenizer.encode(texts[int(row + k)].as_py(), add_special_tokens=False).ids, end_id], dtype=np.uint32)
             ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
         yield row, end, counts, ids
 
@@ -166,12 +187,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(sent.value)
+        words = Words(Tokenizer.from_str(sent.value))
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         part, k = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, end, counts, ids in encode(tokenizer, batch.column(1), end_id):
+            for row, end, counts, ids in encode(words, batch.column(1), end_id):
                 name = f"{part:06}-{k:06}-{uuid.uuid4().hex}.tokens"
                 with store.open_output_stream(f"{path}/{name}") as out:
                     out.write(to_bytes(batch.column(0).slice(row, end - row).to_pylist(), counts, ids))

@@ -127,7 +127,7 @@ def test_chunked_encoding_equals_whole_texts():
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["a  b\n\n c", "it's, one. one, One! é. 9: x.. 'd. ).", "", None, "x   y it's", "<|endoftext|> é ▁ 🙂🙂", " \t ", "end "]
-    for row, end, counts, ids in token_files.encode(tokenizer, pa.array(texts), 2):
+    for row, end, counts, ids in token_files.encode(token_files.Words(tokenizer), pa.array(texts), 2):
         parts = np.split(ids, np.cumsum(counts)[:-1])
         assert [p.tolist() for p in parts] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts[row:end]]
 
