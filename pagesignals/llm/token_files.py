@@ -35,9 +35,11 @@ from pagesignals.llm.storage import scratch_path
 
 MAGIC, BLOCK, PERCENTILE = b"TOKENID1", 4096, 95
 #: Bytes of text whose distinct chunks are encoded together.
-TEXT_BLOCK = 4 << 20
+TEXT_BLOCK = 1 << 20
 #: Words whose ids a task keeps for later blocks.
 REMEMBERED = 1 << 19
+#: Ids after which a task begins another file.
+FILE_IDS = 1 << 21
 _HEAD = struct.Struct("<IBI")
 #: Blanks beyond ASCII, next to which a text isn't cut into chunks.
 _OTHER_BLANKS = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -176,10 +178,12 @@ def encode(words: Words, texts: pa.Array, end_id: int) -> Iterator[tuple[int, in
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Writes all texts' ids into ``folder`` and returns one row per file: name, n_tokens and start.
+    """Writes all texts' ids into ``folder`` and returns one row per task: name, n_tokens and start.
 
-    ``start`` counts the ids of all files before. A task that is run again
-    writes under new names; files of the lost attempt are not in the result.
+    ``start`` counts the ids of all tasks before. File names begin with the name of
+    their task's attempt, and end with the number of ids that it wrote before. Files of
+    lost attempts are not in the result. Null and empty texts have the end id only,
+    repeated rows stay, and an empty table gives no rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary: a few MB
@@ -190,23 +194,33 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         words = Words(Tokenizer.from_str(sent.value))
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
-        part, k = TaskContext.get().partitionId(), 0
+        attempt, done, waiting = f"{TaskContext.get().partitionId():06}-{uuid.uuid4().hex}", 0, []
+
+        def save() -> int:
+            names, counts, ids = zip(*waiting, strict=True)
+            with store.open_output_stream(f"{path}/{attempt}.{done}.tokens") as out:
+                out.write(to_bytes([x for some in names for x in some], np.concatenate(counts), np.concatenate(ids)))
+            waiting.clear()
+            return sum(map(len, ids))
+
         for batch in batches:
             for row, end, counts, ids in encode(words, batch.column(1), end_id):
-                name = f"{part:06}-{k:06}-{uuid.uuid4().hex}.tokens"
-                with store.open_output_stream(f"{path}/{name}") as out:
-                    out.write(to_bytes(batch.column(0).slice(row, end - row).to_pylist(), counts, ids))
-                k += 1
-                yield pa.RecordBatch.from_pydict({"name": [name], "n_tokens": [len(ids)]})
+                waiting.append((batch.column(0).slice(row, end - row).to_pylist(), counts, ids))
+                if sum(len(ids) for _, _, ids in waiting) >= FILE_IDS:
+                    done += save()
+        if waiting:
+            done += save()
+        if done:
+            yield pa.RecordBatch.from_pydict({"name": [attempt], "n_tokens": [done]})
 
     rows = docs.select(F.col(id_col).cast("long"), text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    files = sorted(rows.mapInArrow(write, "name string, n_tokens long").collect())  # a row per file
+    files = sorted(rows.mapInArrow(write, "name string, n_tokens long").collect())  # a row per task
     starts = np.cumsum([0, *(f["n_tokens"] for f in files)]).tolist()
     return docs.sparkSession.createDataFrame(
         [(f["name"], f["n_tokens"], s) for f, s in zip(files, starts, strict=False)], "name string, n_tokens long, start long")
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
+def read_token_files(tasks: DataFrame, folder: str) -> DataFrame:
     """One row per document in the files: doc_id, start, n_tokens and ids_crc32."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,10 +233,11 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     "doc_id": pa.array(names, pa.int64()), "start": pa.array(start + ends - counts, pa.int64()),
                     "n_tokens": pa.array(counts, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
-    if files.isEmpty():
-        return files.sparkSession.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
-    contents = files.sparkSession.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
-    return contents.join(F.broadcast(files), "name").select("start", "content").mapInArrow(
+    if tasks.isEmpty():
+        return tasks.sparkSession.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
+    name = F.split(F.element_at(F.split("path", "/"), -1), "[.]")
+    contents = tasks.sparkSession.read.format("binaryFile").load(folder).select(name[0].alias("name"), name[1].cast("long").alias("before"), "content")
+    return contents.join(F.broadcast(tasks), "name").select(F.col("start") + F.col("before"), "content").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
