@@ -36,8 +36,8 @@ from pagesignals.llm.storage import scratch_path
 MAGIC, BLOCK, PERCENTILE = b"TOKENID1", 4096, 95
 #: Bytes of text whose distinct chunks are encoded together.
 TEXT_BLOCK = 1 << 20
-#: Words whose ids a task keeps for later blocks.
-REMEMBERED = 1 << 19
+#: Words whose ids a worker process keeps for later blocks.
+REMEMBERED = 1 << 18
 #: Ids after which a task begins another file.
 FILE_IDS = 1 << 21
 _HEAD = struct.Struct("<IBI")
@@ -156,6 +156,14 @@ def _encode_words(tokenizer, words: list[bytes], lengths: np.ndarray) -> tuple[n
     return np.concatenate([*parts, np.zeros(0, np.uint32)]), begin, sizes
 
 
+@functools.lru_cache(1)
+def loaded(definition: str) -> Words:
+    """Kept by a worker process for its next tasks."""
+    from tokenizers import Tokenizer
+
+    return Words(Tokenizer.from_str(definition))
+
+
 def encode(words: Words, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, numbers of ids, ids) with ``end_id`` after each text.
 
@@ -189,9 +197,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary: a few MB
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words = Words(Tokenizer.from_str(sent.value))
+        words = loaded(sent.value)
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         attempt, done, waiting = f"{TaskContext.get().partitionId():06}-{uuid.uuid4().hex}", 0, []
