@@ -84,6 +84,19 @@ def label_top_k(rows: DataFrame, url_col: str, results: DataFrame, k: int = 10)
     ).drop("_hit", "_key")
 
 
+def engine_labels(rows: DataFrame, usable_responses: DataFrame) -> DataFrame:
+    """``(fetch_id, provider, label)``: whether each search engine's answer to a page's query lists the page.
+
+    An engine's answer is its earliest usable response to the query, then the one with
+    the smallest id. Pages whose query an engine never answered have no row for it.
+    """
+    answers = usable_responses.groupBy("query_id", "provider").agg(
+        F.min_by(F.transform("items", lambda item: urls.url_key(item["url"])), F.struct("received_at", "response_id")).alias("listed"))
+    pages = rows.select("fetch_id", "query_id", urls.url_key("url").alias("_key"))
+    listed = F.coalesce(F.array_contains("listed", F.col("_key")), F.lit(False))
+    return pages.join(answers, "query_id").select("fetch_id", "provider", listed.cast("int").alias("label"))
+
+
 def pending_queries(queries: DataFrame, usable_responses: DataFrame) -> DataFrame:
     """Query rows whose query id has no usable stored response."""
     answered = usable_responses.select("query_id").distinct()

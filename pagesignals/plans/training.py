@@ -18,6 +18,7 @@ from pagesignals.operators import evaluation as ev
 from pagesignals.operators import explain as ex
 from pagesignals.operators import models as md
 from pagesignals.operators import pages as pg
+from pagesignals.operators import queries as qu
 from pagesignals.operators import recommend as rc
 from pagesignals.operators import sampling as sm
 from pagesignals.operators import trees as tr
@@ -146,6 +147,14 @@ def fitted_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.both_curves(_all_scores(spark, data_dir))
 
 
+def metrics_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each trained model predicts the results of each search engine on the hold-out pages."""
+    stages = corpus(spark, data_dir)
+    labels = qu.engine_labels(stages.labelled, stages.usable_responses)
+    scores = _all_scores(spark, data_dir).drop("label").join(labels, "fetch_id")
+    return ev.evaluate_by(scores, "provider").select("model", "provider", *METRIC_COLUMNS[1:])
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """The ``top`` features of the fitted forest (by importance) and linear model (by size of the signed coefficient)."""
     forest, names = tn.load_trees(spark, _ensure(spark, data_dir, "random_forest"))
