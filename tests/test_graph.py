@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pagesignals.operators import graph as g
+from pagesignals.operators import link_rounds
 
 EDGES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "a")]
 
@@ -86,3 +87,15 @@ def test_equal_leading_values_keep_the_start(spark):
     found = {r.node: r for r in g.hits(v, e).collect()}
     assert [found[n].hits_authority for n in "bdg"] == pytest.approx([0.0, 0.5, 0.5], abs=1e-9)
     assert [found[n].hits_hub for n in "acefh"] == pytest.approx([0.0, 0.25, 0.25, 0.25, 0.25], abs=1e-9)
+
+
+def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    edges = sorted({(f"n{a:02}", f"n{b:02}") for a, b in rng.integers(0, 40, size=(120, 2)) if a != b})
+    v, e = _graph(spark, edges, [f"n{i:02}" for i in range(45)])
+    whole = {r.node: r for r in g.graph_scores(v, e).collect()}
+    monkeypatch.setattr(link_rounds, "BLOCK", 40)  # five blocks instead of one
+    dealt = {r.node: r for r in g.graph_scores(v, e).collect()}
+    assert len(dealt) == 45
+    for node, row in whole.items():
+        assert dealt[node][1:] == pytest.approx(row[1:], rel=1e-6, abs=1e-12)
