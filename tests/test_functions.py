@@ -97,3 +97,12 @@ def test_words_and_scores(spark):
         tx.flesch_reading_ease(tx.words("t"), F.size(tx.sentences("t")))
     ).first()[0]
     assert abs(one - (206.835 - 1.015 * 3 - 84.6 * 1.0)) < 1e-9
+
+
+def test_reading_ease_counts_each_word_at_least_once(spark):
+    rows = spark.createDataFrame([("The EE rhythm psst tree.", 5), ("e", 1), ("aerie idea. Be", 5)], "text string, n int")
+    w = tx.words("text")
+    found = rows.select("n", tx.syllables(w).alias("found"), F.size(w).alias("words"), tx.flesch_reading_ease(w, F.lit(1.0)).alias("ease"))
+    for r in found.collect():
+        assert r.found == r.n
+        assert r.ease == 206.835 - 1.015 * r.words - 84.6 * (r.n / r.words)
