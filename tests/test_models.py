@@ -1,5 +1,7 @@
 """Classifiers learn labels that depend on their features, and searches prefer what fits."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +58,20 @@ def test_search_prefers_the_candidate_that_fits(spark):
     base = {"penalty": "l1", "weights": "plain"}
     scores = tn.search(spark, rows, tn.logistic, [base | {"c": 1e-4}, base | {"c": 10.0}])
     assert scores[1] > 0.9 > scores[0]
+
+
+@pytest.mark.parametrize("fit, params", [(tr.forest, {"trees": 2, "depth": None, "leaf": 1, "columns": "half"}),
+                                         (tr.boosting, {"rounds": 2, "depth": 9, "rows": 1.0, "columns": 1.0, "rate": 0.1})])
+def test_trees_search_splits_one_feature_at_a_time(fit, params):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(3000, 20)), rng.integers(0, 2, 3000).astype(float)
+    tracemalloc.start()
+    fit(x, y, np.ones(3000), np.ones((1, 3000)), params, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5e6
+
+
+def test_search_starts_with_the_candidates_that_take_longest():
+    deep, shallow = ({"trees": 300, "depth": depth, "columns": "half"} for depth in (None, 4))
+    assert tn.effort(deep) > tn.effort(shallow) > tn.effort(shallow | {"columns": "sqrt"})
