@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,3 +54,15 @@ def test_attributions_equal_brute_force(boosted):
                  for n in range(5) for s in map(frozenset, itertools.combinations(range(4), n))}
         brute = [sum(math.factorial(len(s)) * math.factorial(3 - len(s)) / 24 * (value[s | {i}] - value[s]) for s in value if i not in s) for i in range(4)]
         assert phi[row] == pytest.approx(brute)
+
+
+def test_attributions_work_on_the_features_of_a_path():
+    x = np.random.default_rng(3).normal(size=(500, 40))
+    _, model = tr.boosting(x, (x[:, 0] > 0).astype(float), np.ones(500), np.ones((1, 500)),
+                           {"rounds": 30, "depth": 3, "rows": 0.8, "columns": 1.0, "rate": 0.3}, 1)
+    tracemalloc.start()
+    phi, expected = ex.shapley(model, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert phi.sum(axis=1) + expected == pytest.approx(model.output(x))
+    assert peak < 4e6
