@@ -106,3 +106,8 @@ def test_reading_ease_counts_each_word_at_least_once(spark):
     for r in found.collect():
         assert r.found == r.n
         assert r.ease == 206.835 - 1.015 * r.words - 84.6 * (r.n / r.words)
+
+
+def test_reading_ease_counts_sentences_once(spark):
+    ease = tx.flesch_reading_ease(tx.words("t"), F.size(tx.sentences("t")))
+    assert str(ease).count("split(") == 1
