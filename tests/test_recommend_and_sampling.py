@@ -66,6 +66,8 @@ def test_resampling_counts(spark):
     assert aug.count() == 515 and aug.select("draw_id").distinct().count() == 515
     assert aug.filter(F.col("word_count") < 0).count() == 0
     assert aug.filter(F.col("word_count") != F.floor("word_count")).count() == 0
+    many = sm.bootstrap_augment(t, "fetch_id", "is_top_10", ["word_count"], factor=400)
+    assert many.select(F.spark_partition_id()).distinct().count() > 1  # small rows, but slow to jitter
     capped = sm.capped_class_sample(t, "fetch_id", "is_top_10", n=10)
     assert {r[0]: r[1] for r in capped.groupBy("is_top_10").count().collect()} == {0: 10, 1: 10}
     assert sm.sample_rows(t, "fetch_id", 100).count() == 100
