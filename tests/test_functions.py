@@ -111,3 +111,13 @@ def test_reading_ease_counts_each_word_at_least_once(spark):
 def test_reading_ease_counts_sentences_once(spark):
     ease = tx.flesch_reading_ease(tx.words("t"), F.size(tx.sentences("t")))
     assert str(ease).count("split(") == 1
+
+
+def test_measures_find_the_words_once(spark):
+    assert str(tx.measures("t", F.lit("tide"))).count("regexp_extract_all(") <= 4  # the text's, the query's, and those of rare letters
+    texts = ["", "Low tide. TIDE pools!  \n ? Tide's", "The \u212aelp \u0130s kelp.", "caf\u00e9 tide", "...", None]
+    df = spark.createDataFrame([(t, q) for t in texts for q in ("tide pools", "kelp", "", None)], "t string, q string")
+    w, n = tx.words("t"), F.size(tx.sentences("t")).cast("double")
+    apart = [F.size(w).cast("double"), n, tx.flesch_reading_ease(w, n), tx.keyword_density("t", F.coalesce("q", F.lit("")))]
+    for r in df.select(tx.measures("t", F.coalesce("q", F.lit(""))).alias("found"), F.array(*apart).alias("apart")).collect():
+        assert list(r.found) == r.apart
