@@ -1,5 +1,6 @@
 """Classifiers learn labels that depend on their features, and searches prefer what fits."""
 
+import threading
 import tracemalloc
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pagesignals.operators import models as md
 from pagesignals.operators import trees as tr
 from pagesignals.operators import tuning as tn
+from pagesignals.plans import training
 
 
 def test_mlp_learns(spark):
@@ -75,3 +77,11 @@ def test_trees_search_splits_one_feature_at_a_time(fit, params):
 def test_search_starts_with_the_candidates_that_take_longest():
     deep, shallow = ({"trees": 300, "depth": depth, "columns": "half"} for depth in (None, 4))
     assert tn.effort(deep) > tn.effort(shallow) > tn.effort(shallow | {"columns": "sqrt"})
+
+
+def test_missing_models_are_fitted_side_by_side(monkeypatch):
+    together, fitted = threading.Barrier(len(training.MODELS), timeout=20), []
+    monkeypatch.setattr(training, "prepared", lambda *_: None)
+    monkeypatch.setattr(training, "_ensure", lambda _, __, name: (together.wait(), fitted.append(name)))
+    training._ensure_all(None, "", training.MODELS)
+    assert sorted(fitted) == sorted(training.MODELS)
